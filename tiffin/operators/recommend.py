@@ -102,55 +102,71 @@ def _top_k_scorer(shipped, k: int, query_id: str, features: str):
     return score
 
 
+class CandidateIndex:
+    """Candidate factors shipped to the tasks once, for many top-k queries.
+
+    The candidate count and rank are checked first: a candidate set beyond
+    ``max_broadcast_bytes`` is cut into blocks under that size (by a hash of
+    the ID), and each block is broadcast as a dense matrix sorted by ID.
+    Building the index once per model version lets a stream score every
+    micro-batch without re-reading or re-sending the model.
+    """
+
+    def __init__(self, spark: SparkSession, candidates: DataFrame, cand_id: str,
+                 max_broadcast_bytes: int = MAX_BROADCAST_BYTES):
+        self.cand_id = cand_id
+        stats = candidates.agg(F.count(F.lit(1)), F.max(F.size("features"))).first()
+        n_cand, rank = int(stats[0]), int(stats[1] or 0)
+        n_blocks = max(1, math.ceil(n_cand * max(rank, 1) * 8 / max_broadcast_bytes))
+        self.blocks = []
+        for block in range(n_blocks):
+            part = candidates if n_blocks == 1 else candidates.where(
+                F.pmod(F.hash(cand_id), F.lit(n_blocks)) == block)
+            local = part.select(F.col(cand_id).cast("int").alias("id"), "features").toPandas()
+            local = local.sort_values("id", kind="stable")
+            ids = local["id"].to_numpy(dtype=np.int32)
+            matrix = (np.vstack(local["features"].to_numpy()).astype(np.float64)
+                      if len(local) else np.zeros((0, rank)))
+            self.blocks.append(spark.sparkContext.broadcast((ids, matrix)))
+
+    def top_k(self, queries: DataFrame, k: int, query_id: str,
+              out: str = "recommendations") -> DataFrame:
+        """For every query row (query_id, features), the k best candidates.
+
+        Exact: every candidate is scored, highest first, ties to the smaller
+        candidate ID; each task emits only its top k per query, never pairs.
+        Output: query_id and ``out`` as array<struct<cand_id int, rating float>>.
+        """
+        cand_id = self.cand_id
+        part_schema = T.StructType([
+            T.StructField(query_id, T.IntegerType()),
+            T.StructField("_cand", T.ArrayType(T.IntegerType())),
+            T.StructField("_score", T.ArrayType(T.FloatType())),
+        ])
+        q = queries.select(F.col(query_id).cast("int").alias(query_id), "features")
+        partials = [q.mapInPandas(_top_k_scorer(b, k, query_id, "features"), part_schema)
+                    for b in self.blocks]
+        pairs = F.arrays_zip(F.col("_cand").alias(cand_id), F.col("_score").alias("rating"))
+        if len(partials) == 1:
+            return partials[0].select(query_id, pairs.alias(out))
+        merged = partials[0]
+        for p in partials[1:]:
+            merged = merged.unionByName(p)
+        entries = merged.select(query_id, F.explode(pairs).alias("e"))
+        ordered = entries.groupBy(query_id).agg(F.sort_array(F.collect_list(F.struct(
+            (-F.col("e.rating")).alias("neg"), F.col(f"e.{cand_id}").alias(cand_id),
+            F.col("e.rating").alias("rating")))).alias("_all"))
+        return ordered.select(query_id, F.transform(
+            F.slice("_all", 1, k),
+            lambda e: F.struct(e[cand_id].alias(cand_id), e["rating"].alias("rating"))).alias(out))
+
+
 def top_k_by_dot(spark: SparkSession, queries: DataFrame, candidates: DataFrame, k: int,
                  query_id: str, cand_id: str, out: str = "recommendations",
                  max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """For every query row, the k candidates with the highest dot product.
-
-    Exact: every candidate is scored, highest first, ties to the smaller
-    candidate ID.  The candidate factors are size-checked and shipped to the
-    tasks as a dense matrix; queries stay distributed and each task emits only
-    its top k per query, never the pairs.  A candidate set beyond
-    ``max_broadcast_bytes`` is cut into blocks under that size, each block
-    yields a partial top k per query, and the partial lists are merged.
-
-    Output: ``query_id`` and ``out`` as array<struct<cand_id int, rating float>>.
-    """
-    stats = candidates.agg(F.count(F.lit(1)), F.max(F.size("features"))).first()
-    n_cand, rank = int(stats[0]), int(stats[1] or 0)
-    n_blocks = max(1, math.ceil(n_cand * max(rank, 1) * 8 / max_broadcast_bytes))
-    part_schema = T.StructType([
-        T.StructField(query_id, T.IntegerType()),
-        T.StructField("_cand", T.ArrayType(T.IntegerType())),
-        T.StructField("_score", T.ArrayType(T.FloatType())),
-    ])
-    q = queries.select(F.col(query_id).cast("int").alias(query_id), "features")
-    partials = []
-    for block in range(n_blocks):
-        part = candidates if n_blocks == 1 else candidates.where(
-            F.pmod(F.hash(cand_id), F.lit(n_blocks)) == block)
-        local = part.select(F.col(cand_id).cast("int").alias("id"), "features").toPandas()
-        local = local.sort_values("id", kind="stable")
-        ids = local["id"].to_numpy(dtype=np.int32)
-        matrix = (np.vstack(local["features"].to_numpy()).astype(np.float64)
-                  if len(local) else np.zeros((0, rank)))
-        shipped = spark.sparkContext.broadcast((ids, matrix))
-        partials.append(q.mapInPandas(_top_k_scorer(shipped, k, query_id, "features"),
-                                      part_schema))
-
-    pairs = F.arrays_zip(F.col("_cand").alias(cand_id), F.col("_score").alias("rating"))
-    if n_blocks == 1:
-        return partials[0].select(query_id, pairs.alias(out))
-    merged = partials[0]
-    for p in partials[1:]:
-        merged = merged.unionByName(p)
-    entries = merged.select(query_id, F.explode(pairs).alias("e"))
-    ordered = entries.groupBy(query_id).agg(F.sort_array(F.collect_list(F.struct(
-        (-F.col("e.rating")).alias("neg"), F.col(f"e.{cand_id}").alias(cand_id),
-        F.col("e.rating").alias("rating")))).alias("_all"))
-    return ordered.select(query_id, F.transform(
-        F.slice("_all", 1, k),
-        lambda e: F.struct(e[cand_id].alias(cand_id), e["rating"].alias("rating"))).alias(out))
+    """For every query row, the k candidates with the highest dot product (exact)."""
+    index = CandidateIndex(spark, candidates, cand_id, max_broadcast_bytes)
+    return index.top_k(queries, k, query_id, out)
 
 
 def predict(ratings: DataFrame, users: DataFrame, restaurants: DataFrame) -> DataFrame:
