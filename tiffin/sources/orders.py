@@ -18,9 +18,21 @@ _ID_FIELDS = ["user_id", "restaurant_id", "order_id"]
 _TEXT_FIELDS = ["app_name", "city_name", "food_category", "order_time"]
 
 
-def _parsed_columns(value: Column) -> list[Column]:
+def _with_json(df: DataFrame, keep: list[str]) -> DataFrame:
+    """Adds ``_j``, the value parsed once as a struct of texts.
+
+    The parse sits behind a one-element explode: later filters and
+    projections read the ``_j`` column, so the optimizer cannot copy the JSON
+    parse into every predicate that checks a field.
+    """
+    parsed = F.explode(F.array(F.from_json(F.col("value"), ORDER_JSON_SCHEMA, _JSON_OPTIONS)))
+    return df.select(*keep, "value", parsed.alias("_j"))
+
+
+def _parsed_columns(value: Column, j: Column | None = None) -> list[Column]:
     """Typed order columns plus the first problem found (null when valid)."""
-    j = F.from_json(value, ORDER_JSON_SCHEMA, _JSON_OPTIONS)
+    if j is None:
+        j = F.from_json(value, ORDER_JSON_SCHEMA, _JSON_OPTIONS)
     ids = {name: json_whole_number(j[name], "bigint") for name in _ID_FIELDS}
     score = json_whole_number(j["score"], "int")
     is_object = F.ltrim(value).startswith("{") & j[CORRUPT_COLUMN].isNull()
@@ -47,7 +59,8 @@ def _parsed_columns(value: Column) -> list[Column]:
 def parse_order_values(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Every record with its typed order columns and a ``reason`` (null if valid)."""
     keep = list(records.columns) if keep is None else keep
-    return records.select(*keep, *_parsed_columns(F.col("value")))
+    parsed = _with_json(records, [c for c in keep if c != "value"])
+    return parsed.select(*keep, *_parsed_columns(F.col("value"), F.col("_j")))
 
 
 def decode_orders(records: DataFrame) -> DataFrame:
@@ -120,7 +133,7 @@ def order_json_lines(orders: DataFrame) -> DataFrame:
 
 def decode_json_lines(lines: DataFrame) -> DataFrame:
     """Typed orders from a DataFrame of JSON text lines (column ``value``)."""
-    parsed = lines.select(*_parsed_columns(F.col("value")))
+    parsed = _with_json(lines, []).select(*_parsed_columns(F.col("value"), F.col("_j")))
     return parsed.where(F.col("reason").isNull()).drop("reason")
 
 
@@ -135,7 +148,8 @@ def read_order_json_lines(spark, path: str) -> DataFrame:
 
 def count_skipped_json_lines(spark, path: str) -> int:
     """Number of lines in a JSON-lines folder that do not decode to an order."""
-    parsed = spark.read.text(path).select(_parsed_columns(F.col("value"))[-1])
+    parsed = _with_json(spark.read.text(path), []).select(
+        _parsed_columns(F.col("value"), F.col("_j"))[-1])
     return parsed.where(F.col("reason").isNotNull()).count()
 
 
