@@ -67,3 +67,10 @@ def test_blocklist_threshold(spark, sf):
     heavy = {r.userid for r in A.add_to_blocklist(spark, sf, threshold=20).collect()}
     counts = A.daily_user_ad_clicks(spark, sf).where("count >= 20").select("user").distinct()
     assert heavy == {r.user for r in counts.collect()}
+
+
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_area_counts_match_sql(spark, request, which):
+    d = request.getfixturevalue(which)
+    con = duck(d, ["ad_click_lines", "blocked_users", "user_places"])
+    assert rows(A.daily_area_city_ad_clicks(spark, d)) == sql_rows(con, A.DAILY_AREA_CITY_AD_CLICKS_SQL)

@@ -84,3 +84,9 @@ def test_large_ids_fail_clearly(spark):
     df = spark.createDataFrame([(2**31, 1, 1.0)], "user_id bigint, restaurant_id bigint, rating float")
     with pytest.raises(ValueError, match="2\\^31"):
         tr.check_ids(df)
+
+
+def test_newest_model_matches_sql(spark, odd):
+    from tests.conftest import duck, rows, sql_rows
+    con = duck(odd, ["user_factors", "restaurant_factors"])
+    assert rows(RC.newest_complete_model(spark, odd)) == sql_rows(con, RC.NEWEST_COMPLETE_MODEL_SQL)

@@ -88,13 +88,9 @@ def test_conflicts_and_replays_match_brute_force(spark, odd):
 
 
 def test_history_duplicates_and_compaction(spark, odd):
-    from tiffin.plans.reports import TYPED_HISTORY_SQL
+    from tiffin.plans.reports import HISTORY_DUPLICATE_ORDERS_SQL
     con = duck(odd, ["history_orders"])
-    sql = f"""WITH h AS ({TYPED_HISTORY_SQL}),
-      c AS (SELECT order_id, count(*) AS n FROM h WHERE order_id IS NOT NULL GROUP BY 1 HAVING n > 1)
-      SELECT order_id, n, (SELECT count(*) FROM (SELECT DISTINCT * FROM h h2 WHERE h2.order_id = c.order_id))
-      FROM c"""
-    assert rows(P.history_duplicate_orders(spark, odd)) == sql_rows(con, sql)
+    assert rows(P.history_duplicate_orders(spark, odd)) == sql_rows(con, HISTORY_DUPLICATE_ORDERS_SQL)
     compacted = P.compact_history(spark, odd).toPandas()
     ids = compacted.order_id.str.strip().astype("int64")
     assert ids.is_unique

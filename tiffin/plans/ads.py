@@ -61,3 +61,8 @@ d AS (SELECT CAST(CAST(to_timestamp(CAST(ts AS BIGINT) / 1000) AS DATE) AS VARCH
 SELECT day, "user", ad, CAST(count(*) AS INTEGER) AS "count" FROM d
 WHERE "user" NOT IN (SELECT userid FROM blocked_users)
 GROUP BY ALL"""
+
+DAILY_AREA_CITY_AD_CLICKS_SQL = f"""
+WITH u AS ({DAILY_USER_AD_CLICKS_SQL})
+SELECT day, area, city, ad, CAST(sum(u."count") AS VARCHAR) AS "count"
+FROM u JOIN user_places p ON p."user" = u."user" GROUP BY day, area, city, ad"""

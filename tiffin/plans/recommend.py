@@ -278,3 +278,11 @@ def compare_recommender_presets(spark: SparkSession, tables_dir: str, seed: int
                      ev.mean_rmse, ev.n_test))
     return spark.createDataFrame(rows, "preset string, rank int, max_iter int, reg_param double, "
                                        "rmse double, mean_rmse double, n_test bigint")
+
+
+NEWEST_COMPLETE_MODEL_SQL = """
+WITH u AS (SELECT model_version, CAST(max(len(features)) AS INTEGER) AS rank, count(*) AS users
+           FROM user_factors GROUP BY model_version),
+r AS (SELECT model_version, count(*) AS restaurants FROM restaurant_factors GROUP BY model_version)
+SELECT u.model_version, rank, users, restaurants FROM u JOIN r USING (model_version)
+ORDER BY u.model_version DESC LIMIT 1"""

@@ -235,3 +235,11 @@ r AS (SELECT *, row_number() OVER (PARTITION BY time ORDER BY app_name DESC NULL
         order_time DESC NULLS LAST, restaurant_id DESC NULLS LAST) AS rn
       FROM d WHERE time IS NOT NULL)
 SELECT time, app_name, order_time, restaurant_id FROM r WHERE rn <= 20"""
+
+HISTORY_DUPLICATE_ORDERS_SQL = f"""
+WITH h AS ({TYPED_HISTORY_SQL}),
+v AS (SELECT order_id, user_id, app_name, city_name, restaurant_id, food_category, score,
+             order_time, ts, count(*) AS n
+      FROM h WHERE order_id IS NOT NULL GROUP BY ALL)
+SELECT order_id, sum(n) AS "rows", count(*) AS distinct_rows FROM v
+GROUP BY order_id HAVING sum(n) > 1"""
