@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.llm.components import connected_components
@@ -86,7 +86,7 @@ def _set_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 [pa.array(np.full(len(hashes), id_.as_py())), pa.array(hashes)], ["id", "shingle"])
 
 
-def _plausible(percent: int) -> F.Column:
+def _plausible(percent: int) -> Column:
     """Whether rows with ids, sizes, shared sizes and signatures of a and b can be similar.
 
     ``s`` counts the shingles that a set shares with any other candidate, so the
@@ -113,7 +113,7 @@ def near_duplicates(documents: DataFrame, shingle_size: int = 5, percent: int =
     ignored.  Returns one row per document: ``doc_id``, ``n_shingles``,
     ``component_id`` (smallest document reachable over links) and ``kept`` (the
     document is that smallest one).  Null and blank texts have no shingles and
-    link with nothing; a text of fewer than ``shingle_size`` words is one shingle.
+    link with nothing, nor do rows without an id; a text of fewer than ``shingle_size`` words is one shingle.
 
     Documents with equal shingle sets are first merged into one representative, so
     any number of exact copies costs one row.  Shingles that no other candidate has
@@ -132,7 +132,7 @@ def near_duplicates(documents: DataFrame, shingle_size: int = 5, percent: int =
         "doc_id long, n_shingles long, k1 long, k2 long, signature array<long>"), "signatures")
 
     classes = stages.keep(
-        features.where("n_shingles > 0").groupBy("k1", "k2")
+        features.where("n_shingles > 0 and doc_id is not null").groupBy("k1", "k2")
         .agg(F.min(F.struct("doc_id", "signature")).alias("least"))
         .select("k1", "k2", F.col("least.doc_id").alias("id"), F.col("least.signature").alias("signature")), "classes")
     postings = classes.select("id", F.explode("signature").alias("value"))
@@ -183,9 +183,10 @@ def near_duplicates(documents: DataFrame, shingle_size: int = 5, percent: int =
 
     found = (classes.join(merged, "id", "left")
              .select("k1", "k2", F.coalesce("component", "id").alias("component_id")))
+    linked = F.when(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0), F.col("component_id"))
     return (features.drop("signature").join(found, ["k1", "k2"], "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
-            .withColumn("kept", F.col("doc_id") == F.col("component_id")))
+            .select("doc_id", "n_shingles", F.coalesce(linked, "doc_id").alias("component_id"))
+            .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -144,7 +144,7 @@ def pack_pieces(pieces: DataFrame, length: int = LENGTH) -> DataFrame:
     stages = Stages(pieces.sparkSession, "packing")
     group = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(GROUPS)).cast("int")
     kept = stages.keep(pieces.withColumn("_group", group), "pieces")
-    found = kept.groupBy("length", "_group").count().toPandas().sort_values(["length", "_group"])
+    found = kept.groupBy("length", "_group").count().toPandas().astype("int64").sort_values(["length", "_group"])
     plan = plan_sequences(found.groupby("length")["count"].sum().to_dict(), length)
     plan = plan[np.lexsort((plan[:, 1], plan[:, 0]))]
     before = np.zeros((length + 1, GROUPS), np.int64)

@@ -124,7 +124,8 @@ def repeated_passages(documents: DataFrame, min_words: int = 50, percent: int =
     stages = Stages(spark, "passages")
     span = min_words - SHINGLE + 1
     size = F.least(F.octet_length("text"), F.lit((1 << (62 - TIE_BITS)) - 1)).cast("long")
-    texts = (documents.select(F.col("doc_id").cast("long").alias("doc_id"),
+    texts = (documents.where("doc_id is not null")
+             .select(F.col("doc_id").cast("long").alias("doc_id"),
                               F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
              .withColumn("doc", F.shiftleft(size, TIE_BITS).bitwiseOR(
                  F.xxhash64("doc_id").bitwiseAND(F.lit((1 << TIE_BITS) - 1)))))
@@ -146,7 +147,8 @@ def cut_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
     """``documents`` without the character ranges ``start``..``end`` of ``passages``.
 
     All columns stay; ``n_chars``, if there is one, is counted again for cut texts.
-    Ranges of one document may overlap.  Documents without passages are unchanged.
+    Ranges of one document may overlap.  Documents without passages are unchanged; one
+    that consists of repeated passages keeps an empty text.
     """
 
     @F.arrow_udf("string")
@@ -162,13 +164,14 @@ def cut_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
             out.append(text)
         return pa.array(out, pa.string())
 
-    ranges = passages.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("_ranges"))
-    joined = documents.join(ranges.withColumnRenamed("doc_id", "_doc_id"), F.col("doc_id") == F.col("_doc_id"), "left")
-    shorter = joined.withColumn("text", F.when(F.col("_ranges").isNull(), F.col("text")).otherwise(cut("text", "_ranges")))
+    ranges = passages.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
+    joined = (documents.select("doc_id", F.struct("*").alias("row")).join(ranges, "doc_id", "left")
+              .select("row", F.col("ranges").isNotNull().alias("changed"), cut("row.text", "ranges").alias("text")))
+    new = {"text": F.col("text")}
     if "n_chars" in documents.columns:
-        n_chars = F.when(F.col("_ranges").isNull(), F.col("n_chars")).otherwise(F.char_length("text"))
-        shorter = shorter.withColumn("n_chars", n_chars.cast(documents.schema["n_chars"].dataType))
-    return shorter.select(*documents.columns)
+        n_chars = F.when(F.col("changed"), F.char_length("text")).otherwise(F.col("row.n_chars"))
+        new["n_chars"] = n_chars.cast(documents.schema["n_chars"].dataType)
+    return joined.select(*(new.get(c, F.col("row")[c]).alias(c) for c in documents.columns))
 
 
 def document_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -156,7 +156,7 @@ def train_quality(documents: DataFrame, labels: DataFrame) -> QualityModel:
             packed = [pa.array([r.tobytes() for r in view.astype(np.uint8)], pa.binary()) for view in (text, meta)]
             yield pa.RecordBatch.from_arrays([batch.column(0), *packed], ["quality", "text", "meta"])
 
-    rows = (documents.join(F.broadcast(chosen), "doc_id")
+    rows = (documents.select("doc_id", "text", "lang", "source", "n_chars").join(F.broadcast(chosen), "doc_id")
             .select(F.col("known_quality").cast("double"), F.col("text").cast("string"),
                     F.col("lang").cast("string"), F.col("source").cast("string"), F.col("n_chars").cast("double"))
             .mapInArrow(features, "quality double, text binary, meta binary").toPandas())

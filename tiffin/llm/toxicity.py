@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.llm.words import Words, distinct_per_document, mix, split_words, text_slices
@@ -87,6 +87,8 @@ class ToxicityModel:
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         bias = 1 << FEATURE_BITS
+        if not len(self.features):
+            return np.zeros(len(texts))
         table = np.zeros(bias + 1, np.float32)
         table[self.features] = self.weights
         out = np.full(len(texts), float(table[bias]))
@@ -104,7 +106,7 @@ def train_toxicity(labelled: DataFrame) -> ToxicityModel:
     Rows without a label are ignored.  At most ``TRAINING_ROWS`` rows take part,
     chosen by a hash of ``doc_id``; the texts are turned into features on all
     executors, and one task runs the sequential updates on that bounded sample.
-    Without labelled rows every score is 0.5.
+    Without labelled rows every score is 0.
     """
     sample = (labelled.where("toxic in (0, 1)").select("doc_id", "toxic", "text")
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS))
@@ -115,23 +117,20 @@ def train_toxicity(labelled: DataFrame) -> ToxicityModel:
     return ToxicityModel(model["feature"].to_numpy(np.int64), model["weight"].to_numpy())
 
 
-def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``doc_id`` and the toxicity ``score`` (0 to 1) of every document's whole text.
+def toxicity_score(model: ToxicityModel, text: str = "text") -> Column:
+    """Toxicity (0 to 1) of whole texts.
 
     A null text counts as empty and gets the score of a text without known features.
     """
-    sent = documents.sparkSession.sparkContext.broadcast(model)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sent.value.scores(batch.column(1)))], ["doc_id", "score"])
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(model.scores(texts))
 
-    return (documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string"))
-            .mapInArrow(score, "doc_id long, score double"))
+    return score(F.col(text).cast("string"))
 
 
-def held_out(doc_id: str = "doc_id") -> F.Column:
+def held_out(doc_id: str = "doc_id") -> Column:
     """A fixed fifth of the documents, never trained on."""
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0
 
@@ -139,13 +138,13 @@ def held_out(doc_id: str = "doc_id") -> F.Column:
 def training_labels(spark: SparkSession, documents: DataFrame, tables_dir: str, label: str) -> DataFrame:
     """Texts and one label column of the labelled documents outside the held-out fifth."""
     labels = read_table(spark, tables_dir, "labels").select("doc_id", label).where(~held_out())
-    return documents.join(labels, "doc_id")
+    return documents.select("doc_id", "text").join(labels, "doc_id")
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every row of the documents table, learned from the labels table."""
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     model = train_toxicity(training_labels(spark, documents, tables_dir, "toxic"))
-    return (score_toxicity(documents, model)
+    return (documents.select("doc_id", toxicity_score(model).alias("score"))
             .select("doc_id", held_out().alias("held_out"), "score",
                     (F.col("score") >= 0.5).cast("int").alias("predicted")))

@@ -59,7 +59,7 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int
     Yields (first row, end row, bytes, offsets of the rows in the bytes); a null
     is an empty text, and a single text is never cut.
     """
-    texts = pa.array(texts.fill_null("")) if texts.null_count else texts
+    texts = texts.fill_null("")
     texts = texts.cast(pa.large_string())
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
