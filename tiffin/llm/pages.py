@@ -40,11 +40,13 @@ _WORD = re.compile(r"[a-z]+|[A-Z][a-z]*|\d+")
 
 
 class _Element:
-    __slots__ = ("tag", "dropped", "main", "prose", "digest", "first", "last")
+    __slots__ = ("tag", "dropped", "main", "article", "digest", "first")
 
     def __init__(self, tag: str, dropped: bool, main: bool, first: int):
-        self.tag, self.dropped, self.main, self.first, self.last = tag, dropped, main, first, first
-        self.prose, self.digest = tag in PROSE, xxhash.xxh64(tag)
+        self.tag, self.dropped, self.main, self.first = tag, dropped, main, first
+        self.digest = xxhash.xxh64(tag)
+        # Whether it is the page itself or holds prose of the marked article.
+        self.article = tag in ("html", "body", "article", "main") or (main and tag in PROSE)
 
 
 class PageReader(HTMLParser):
@@ -75,9 +77,8 @@ class PageReader(HTMLParser):
         self._open.pop()
         outer = self._open[-1]
         outer.digest.update(element.digest.digest())
-        outer.prose |= element.prose
-        holds_article = element.main and (element.prose or not outer.main)
-        if len(self.blocks) > element.first and element.tag in BLOCKS and not holds_article:
+        outer.article |= element.article
+        if len(self.blocks) > element.first and element.tag in BLOCKS and not element.article:
             self.elements.append((element.digest.intdigest() - (1 << 63), element.first, len(self.blocks)))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
