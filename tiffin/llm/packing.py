@@ -12,6 +12,7 @@ import os
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import lru_cache
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from tiffin.sources.tables import read_table
 
 LENGTH = 4096
 END_OF_DOCUMENT = 1
-KEPT_WORDS = 400_000
+KEPT_WORDS = 1_000_000
 # Pieces of one length are ranked in this many independent groups.
 GROUPS = 64
 
@@ -32,7 +33,8 @@ GROUPS = 64
 class WordTokenizer:
     """Token ids of texts, encoding each distinct word once.
 
-    Works for tokenizers that treat words between spaces independently.
+    Works for tokenizers that ignore case and treat words between spaces, and within
+    them runs of letters and of symbols, independently.
     """
 
     def __init__(self, path: str):
@@ -40,6 +42,21 @@ class WordTokenizer:
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
 
+    def _learn(self, words: set[str]) -> None:
+        """Encode new words; letters and the symbols after them are separate units."""
+        parts = {}
+        for word in words:
+            letters = word.rstrip(punctuation)
+            if letters.isalpha():
+                parts[word] = (letters.lower() if letters.isascii() else letters, word[len(letters):])
+            else:
+                parts[word] = (word, "")
+        new = list({unit for pair in parts.values() for unit in pair}.difference(self.known))
+        for unit, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self.known[unit] = np.array(found.ids, "<u4").tobytes()
+        for word, (letters, symbols) in parts.items():
+            self.known[word] = self.known[letters] + self.known[symbols]
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         out = []
@@ -47,9 +64,7 @@ class WordTokenizer:
             split = [(text or "").replace("\n", " ").split(" ") for text in texts[k:k + 256]]
             if len(self.known) > KEPT_WORDS:
                 self.known.clear()
-            new = list(set().union(*split).difference(self.known))
-            for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, "<u4").tobytes()
+            self._learn(set().union(*split).difference(self.known))
             out += [b"".join(map(self.known.__getitem__, words)) for words in split]
         return out
 
