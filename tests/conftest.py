@@ -14,11 +14,9 @@ from tiffin.session import build_session
 @pytest.fixture(scope="session")
 def spark():
     spark = build_session("tiffin-tests", master="local[*]",
-                          conf={"spark.sql.shuffle.partitions": "8",
-                                "spark.ui.enabled": "false"})
+                          conf={"spark.sql.shuffle.partitions": "8", "spark.ui.enabled": "false",
+                                "spark.checkpoint.dir": tempfile.mkdtemp(prefix="tiffin-ckpt-")})
     spark.sparkContext.setLogLevel("ERROR")
-    if not spark.conf.get("spark.checkpoint.dir", None):
-        spark.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tiffin-ckpt-"))
     yield spark
 
 

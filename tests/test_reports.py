@@ -9,6 +9,7 @@ import pytest
 from tests.conftest import duck, rows, sql_rows
 from tiffin.functions.times import DAWN, EVENING, MIDDAY, MORNING
 from tiffin.plans import reports as R
+from tiffin.sources.sinks import read_table_version
 
 CASES = [
     (R.top_cities, R.TOP_CITIES_SQL),
@@ -78,7 +79,7 @@ def test_batch_leaderboards_agree_with_single_boards(spark, sf, tmp_path):
         str(r.restaurant_id) for r in R.top_restaurants(spark, sf).collect())
     assert {x[0] for x in got["rated_restaurants"]} == {
         str(r.restaurant_id) for r in R.top_rated_restaurants(spark, sf).collect()}
-    stored = spark.read.parquet(f"{out}/Batch_Rating_Restaurant_Top10")
+    stored = read_table_version(spark, out, "Batch_Rating_Restaurant_Top10")
     assert stored.count() == R.top_rated_restaurants_per_order(spark, sf).count()
 
 

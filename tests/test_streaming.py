@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import json
+import os
+
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -9,7 +14,10 @@ from tests.conftest import rows
 from tiffin.functions.times import daypart
 from tiffin.plans import ads as A
 from tiffin.plans import topic as P
+from tiffin.schemas import RECORD_SCHEMA
 from tiffin.session import table_path
+from tiffin.sources import orders as order_io
+from tiffin.sources.sinks import read_table_version, replace_table
 from tiffin.sources.topics import file_topic_stream
 from tiffin.streaming import adclicks as live_ads
 from tiffin.streaming import live_counts as LC
@@ -39,7 +47,9 @@ def test_ten_second_windows_equal_batch(spark, odd):
     means = valid.groupBy("window_start", "food_category").agg(F.avg("score").alias("avg_score"))
     w = Window.partitionBy("window_start").orderBy(F.desc("avg_score"))
     ranked = means.withColumn("rank", F.dense_rank().over(w)).where("rank <= 10")
-    expected = valid.join(ranked, ["window_start", "food_category"]).select(
+    ranked = ranked.withColumnsRenamed({"window_start": "s", "food_category": "c"})
+    same = (F.col("window_start") == F.col("s")) & F.col("food_category").eqNullSafe(F.col("c"))
+    expected = valid.join(ranked, same).select(
         "window_start", "window_end", "food_category", "avg_score", "app_name", "rank")
     assert rows(LW.stream_top_rated_categories_per_order(spark, odd)) == rows(expected)
     snapshot = LW.stream_order_snapshot(spark, odd)
@@ -101,3 +111,89 @@ def test_live_recommendations_one_row_per_known_order(spark, sf):
     expected = decoded.select(F.col("user_id").cast("int")).join(known, "user_id").count()
     assert recs.count() == expected
     assert recs.where(F.size(F.split("recommendations", ",")) != 3).count() == 0
+
+
+def _order(k: int, category: str | None, **fields) -> str:
+    """One made-up order message."""
+    return json.dumps({"user_id": k, "app_name": None if k % 5 == 0 else "app", "city_name": "c", "restaurant_id": 1 + k % 7,
+                       "food_category": category, "order_id": k, "score": 1 + k % 9,
+                       "order_time": "2024-05-01 10:00:00", "ts": "Jun 3, 2024 12:00:00 PM", **fields})
+
+
+@pytest.fixture
+def lagging_topic(spark, tmp_path):
+    """Four files of one topic; partition 1 is an hour behind and the last file is the oldest."""
+    start, path, at = dt.datetime(2024, 6, 3, 12), tmp_path / "lagging", 0
+    for file, minute in enumerate([60, 80, 100, 20]):
+        rows_ = []
+        for k in range(40):
+            at += 1
+            behind = dt.timedelta(hours=k % 2)
+            rows_.append((k % 2, at, start + dt.timedelta(minutes=minute, seconds=k // 4) - behind,
+                          _order(at, [None, "a", "b"][k % 3]) if k % 13 else "{broken"))
+        rows_ += rows_[:3]
+        spark.createDataFrame(rows_, RECORD_SCHEMA).coalesce(1).write.parquet(str(path / f"{file}"))
+        for part in (path / f"{file}").glob("*.parquet"):
+            part.rename(path / f"{file}.parquet")
+            os.utime(path / f"{file}.parquet", (1000 + file, 1000 + file))
+    files = spark.read.schema(RECORD_SCHEMA).parquet(*[str(path / f"{k}.parquet") for k in range(4)])
+    return file_topic_stream(spark, str(path), 1), order_io.valid_orders(files)
+
+
+def test_no_record_is_too_late(spark, lagging_topic, tmp_path):
+    stream, valid = lagging_topic
+    LO.run_ingest(spark, stream, str(tmp_path / "ingest"))
+    stored = spark.read.parquet(str(tmp_path / "ingest/history_orders"))
+    assert stored.select("batch_id").distinct().count() == 4
+    assert rows(stored.select("order_id")) == rows(valid.select(F.col("order_id").cast("string")))
+
+
+def test_boards_of_a_lagging_topic(spark, lagging_topic, tmp_path):
+    stream, valid = lagging_topic
+    service = LC.run_live_counts(spark, stream, str(tmp_path / "counts"))
+    got = service.boards().where("board = 'categories'").select("window_start", "item", "number")
+    start = F.window("arrival_ts", "5 seconds").start
+    assert rows(got) == rows(valid.groupBy(start.alias("w"), "food_category").count())
+    # The last micro-batch holds the oldest windows; the snapshot stays at the newest.
+    snapshot = read_table_version(spark, service.root, "RTA_categoryTop10")
+    newest = valid.agg(F.max(start)).first()[0]
+    assert rows(snapshot) == rows(got.where(F.col("window_start") == newest).select("item", "number", "window_start"))
+
+
+def test_ratings_keep_orders_without_a_category(spark, lagging_topic, tmp_path):
+    stream, valid = lagging_topic
+    service = LW.run_live_windows(spark, stream, str(tmp_path / "windows"), print_windows=False)
+    per_order = service.rated_per_order()
+    # Three categories at most, so every order is in a top-ranked one.
+    window = F.window("arrival_ts", "10 seconds").start.alias("window_start")
+    assert rows(per_order.select("window_start", "food_category", "app_name")) == rows(
+        valid.select(window, "food_category", "app_name"))
+
+
+def test_replaced_tables(spark, tmp_path):
+    root = str(tmp_path)
+    replace_table(spark.range(3), root, "t", version=5)
+    replace_table(spark.range(9), root, "t", version=4)
+    assert read_table_version(spark, root, "t").count() == 3
+    spark.range(7).write.parquet(f"{root}/t/data/{9:020d}-unpublished")
+    assert read_table_version(spark, root, "t").count() == 3
+    replace_table(spark.range(0), root, "t", version=6)
+    assert read_table_version(spark, root, "t").count() == 0
+
+
+def test_blocked_users_stay_blocked_after_a_replay(spark, tmp_path):
+    def clicks(offset, users):
+        return spark.createDataFrame(
+            [(0, offset + k, dt.datetime(2024, 6, 3, 12), f"1717416000226 x 1 {user} 4") for k, user in enumerate(users)]
+            + [(0, offset + 99, dt.datetime(2024, 6, 3, 12), "too short")], RECORD_SCHEMA)
+
+    places = spark.createDataFrame([("7", "north", "c"), ("8", "north", "c")], "user string, area string, city string")
+    service = live_ads.AdClickService(spark, str(tmp_path), spark.createDataFrame([("9",)], "userid string"), places, 3)
+    service.process(clicks(0, ["7", "7", "8", "9"]), 0)
+    for _ in range(2):
+        service.process(clicks(100, ["7", "8", "9", "9", "9"]), 1)
+        assert rows(service.added_users()) == [("7",)]
+    service.process(clicks(200, ["7", "7"]), 2)
+    assert rows(service.user_counts().select("user", "count")) == [("7", 3), ("8", 2)]
+    assert rows(service.place_counts().select("area", "count")) == [("north", "5")]
+    assert spark.read.parquet(str(tmp_path / "rejects")).count() == 3

@@ -9,11 +9,16 @@ from collections import Counter
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.brute import decoded_records
 from tests.conftest import duck, rows, sql_rows
+from tiffin.functions.numbers import trimmed_integer
 from tiffin.plans import topic as P
-from tiffin.schemas import RECORD_SCHEMA
+from tiffin.schemas import ORDER_FIELDS, RECORD_SCHEMA
+from tiffin.sources import orders as order_io
+from tiffin.sources.sinks import read_table_version
+from tiffin.sources.topics import file_topic_batch
 
 
 def _records(d):
@@ -157,3 +162,31 @@ def test_export_round_trip(spark, odd, tmp_path):
         original.selectExpr(*[c for c in original.columns if c != "ts"], trunc))
     assert math.isclose(P.publish_orders_to_topic(spark, odd, str(tmp_path / "t")).count(),
                         original.count())
+
+
+def test_only_whole_json_objects_decode(spark):
+    """Made-up values around one valid order."""
+    good = ('{"user_id": 7, "restaurant_id": "8", "order_id": 9.0, "score": 1e0, "ts": null}')
+    values = [good, "\n " + good + " \t", good + " junk", good + good, good + "}", good + "]", good + ",{}]", "[" + good + "]",
+              good.replace("9.0", '"9.0000000000000000000001"'), good.replace('"8"', '"8\\n"'), good.replace("1e0", "5e-20")]
+    records = spark.createDataFrame([(0, k, None, v) for k, v in enumerate(values)], RECORD_SCHEMA)
+    assert [r.msg_offset for r in order_io.decode_orders(records).collect()] == [0, 1]
+    assert order_io.order_rejects(records).count() == len(values) - 2
+
+
+def test_history_ids_with_line_breaks_are_rejected(spark):
+    ids = spark.createDataFrame([(" 7 ",), ("7\n",), ("+7",)], "t string")
+    assert [r[0] for r in ids.select(trimmed_integer(F.col("t"))).collect()] == [7, None, 7]
+
+
+def test_published_topic_decodes_to_the_same_orders(spark, odd, tmp_path):
+    P.publish_orders_to_topic(spark, odd, str(tmp_path))
+    fields = [F.col(c) if c != "ts" else F.date_trunc("second", "ts") for c in ORDER_FIELDS]
+    back = order_io.valid_orders(file_topic_batch(spark, str(tmp_path / "orders")))
+    assert rows(back.select(*fields)) == rows(P.decode_order_messages(spark, odd).select(*fields))
+
+
+def test_merge_writes_rejects_and_appends_once(spark, odd, tmp_path):
+    first = P.ingest_orders_dedup(spark, odd, str(tmp_path)).count()
+    assert first > 0 and P.ingest_orders_dedup(spark, odd, str(tmp_path)).count() == 0
+    assert rows(read_table_version(spark, str(tmp_path), "rejects")) == rows(P.order_message_rejects(spark, odd))

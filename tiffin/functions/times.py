@@ -50,6 +50,10 @@ def daypart(order_time: Column) -> Column:
 
 
 def utc_day_of_epoch_millis(millis: Column) -> Column:
-    """'yyyy-MM-dd' UTC date of epoch milliseconds, independent of session zone."""
-    days = F.floor(millis / F.lit(86_400_000)).cast("int")
-    return F.date_format(F.date_from_unix_date(days), "yyyy-MM-dd")
+    """'yyyy-MM-dd' UTC date of epoch milliseconds, independent of session zone.
+
+    Null outside the years 1 to 9999, as for a time given in nanoseconds.
+    """
+    days = F.floor(millis / F.lit(86_400_000))
+    known = F.when(days.between(-719_162, 2_932_896), days).try_cast("int")
+    return F.date_format(F.date_from_unix_date(known), "yyyy-MM-dd")

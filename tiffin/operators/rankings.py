@@ -59,7 +59,15 @@ def mean_by(df: DataFrame, key: str, value: str, mean_name: str = "avg_score",
 
 def dense_rank_top(means: DataFrame, k: int, mean_name: str = "avg_score",
                    rank_name: str = "rank", by: Sequence[str] = ()) -> DataFrame:
-    """Rows whose mean is among the k highest distinct means, with the dense rank."""
+    """Rows whose mean is among the k highest distinct means, with the dense rank.
+
+    Without groups, the k means are found first and joined back, so that rows tied
+    within them stay where they are instead of meeting in one task.
+    """
+    if not by:
+        best = means.select(F.col(mean_name).alias("_mean")).distinct().orderBy(F.desc("_mean")).limit(k)
+        ranks = best.withColumn(rank_name, F.row_number().over(Window.orderBy(F.desc("_mean"))))
+        return means.join(F.broadcast(ranks), F.col(mean_name).eqNullSafe(F.col("_mean"))).drop("_mean")
     w = Window.partitionBy(*by).orderBy(F.col(mean_name).desc())
     return (means.withColumn(rank_name, F.dense_rank().over(w))
             .where(F.col(rank_name) <= k))

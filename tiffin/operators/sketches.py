@@ -35,11 +35,8 @@ def approx_quantiles_by(df: DataFrame, key: str, value: str,
 def heavy_hitters(df: DataFrame, key: str, share: float, count_name: str) -> DataFrame:
     """Keys holding at least ``share`` of all rows, with their row counts.
 
-    Counting per key is one pass with map-side combining; the total comes
-    from the (small) per-key table, so nothing but counts crosses the network.
+    Both counts are combined on every executor before they are sent.
     """
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias(count_name))
-    total = F.sum(count_name).over(Window.partitionBy())
-    return (counts.withColumn("_total", total)
-            .where(F.col(count_name) >= F.lit(share) * F.col("_total"))
-            .drop("_total"))
+    total = counts.agg(F.sum(count_name)).scalar()
+    return counts.where(F.col(count_name) >= F.lit(share) * total)

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.operators import adclicks as ads
-from tiffin.session import table_path
+from tiffin.session import scratch_dir, table_path
+from tiffin.sources.sinks import path_exists
 from tiffin.sources.tables import read_table
 from tiffin.sources.topics import file_topic_batch
 
-# Clicks by one user on one ad in one day at which the user gets blocked.
-DEFAULT_CLICK_THRESHOLD = 50
-
 
 def click_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return file_topic_batch(spark, table_path(tables_dir, "ad_click_lines"))
@@ -46,10 +46,20 @@ def daily_area_city_ad_clicks(spark: SparkSession, tables_dir: str) -> DataFrame
                                       read_table(spark, tables_dir, "user_places"))
 
 
-def add_to_blocklist(spark: SparkSession, tables_dir: str,
-                     threshold: int = DEFAULT_CLICK_THRESHOLD) -> DataFrame:
-    """Users to block: at least ``threshold`` clicks on one ad in one day."""
-    return ads.heavy_clickers(daily_user_ad_clicks(spark, tables_dir), threshold)
+def add_to_blocklist(spark: SparkSession, tables_dir: str, threshold: int,
+                     out_dir: str | None = None) -> DataFrame:
+    """Block users with at least ``threshold`` clicks on one ad in one day.
+
+    New users are appended, each once, to the ``blocked_users`` table under
+    ``out_dir``, which extends the given blocklist; returns the users appended.
+    """
+    added = f"{out_dir or scratch_dir(spark, 'blocklist')}/blocked_users"
+    heavy = ads.heavy_clickers(daily_user_ad_clicks(spark, tables_dir), threshold)
+    if path_exists(spark, added):
+        heavy = heavy.join(spark.read.schema("userid string").parquet(added), "userid", "left_anti")
+    run = f"{added}/run={uuid.uuid4().hex}"
+    heavy.write.parquet(run)
+    return spark.read.schema("userid string").parquet(run)
 
 
 DAILY_USER_AD_CLICKS_SQL = """

@@ -20,7 +20,7 @@ from tiffin.operators.training import hash_split
 from tiffin.schemas import HISTORY_SCHEMA, ORDER_FIELDS
 from tiffin.session import scratch_dir, table_path
 from tiffin.sources import orders as order_io
-from tiffin.sources.sinks import replace_table
+from tiffin.sources.sinks import path_exists, replace_table
 from tiffin.sources.tables import read_table
 from tiffin.sources.topics import file_topic_batch
 
@@ -109,26 +109,26 @@ def ingest_orders_dedup(spark: SparkSession, tables_dir: str, out_dir: str | Non
     The stored history is the given ``history_orders`` table plus everything
     this job appended before under ``out_dir`` (created when absent).
     Returns the rows appended by this run; a second run over the same topic
-    appends nothing.
+    appends nothing.  Invalid records replace the ``rejects`` table there.
     """
     out_dir = out_dir or scratch_dir(spark, "history")
     appended_dir = f"{out_dir}/appended"
-    base = read_table(spark, tables_dir, "history_orders").select("order_id")
-    try:
-        earlier = spark.read.schema(HISTORY_SCHEMA).parquet(appended_dir).select("order_id")
-        stored = base.unionByName(earlier)
-    except Exception:  # no earlier appends: the folder does not exist yet
-        stored = base
+    stored = read_table(spark, tables_dir, "history_orders").select("order_id")
+    if path_exists(spark, appended_dir):
+        stored = stored.unionByName(spark.read.schema(HISTORY_SCHEMA).parquet(appended_dir).select("order_id"))
     stored_ids = stored.select(trimmed_integer(F.col("order_id")).alias("order_id")).where(
         F.col("order_id").isNotNull())
-    valid = order_io.valid_orders(order_records(spark, tables_dir))
-    new_rows = new_orders_first_write(valid, stored_ids).checkpoint()
+    parsed = order_io.parse_order_values(order_io.distinct_records(order_records(spark, tables_dir)))
+    valid = F.col("reason").isNull()
+    parsed = parsed.withColumn("value", F.when(~valid, F.col("value"))).checkpoint()
+    rejects = parsed.where(~valid).select("partition_id", "msg_offset", "arrival_ts", "value", "reason")
+    replace_table(rejects, out_dir, "rejects")
     run = f"{appended_dir}/run={uuid.uuid4().hex}"
-    new_rows.write.mode("overwrite").parquet(run)
-    skipped = valid.count() - new_rows.count()
+    new_orders_first_write(parsed.where(valid).drop("value", "reason"), stored_ids).write.parquet(run)
+    appended = spark.read.schema(HISTORY_SCHEMA).parquet(run)
     log.info("appended new orders to %s; %d valid records skipped as already stored or repeated",
-             run, skipped)
-    return spark.read.schema(HISTORY_SCHEMA).parquet(run)
+             run, parsed.where(valid).count() - appended.count())
+    return appended
 
 
 # --- sketches ------------------------------------------------------------------
@@ -194,15 +194,19 @@ def publish_orders_to_topic(spark: SparkSession, tables_dir: str, out_dir: str |
     """Publish valid orders as unkeyed JSON messages; returns the message values.
 
     With ``bootstrap_servers`` the messages go to Kafka.  Without, they are
-    written as a file topic (key, value) under ``out_dir``, which the file
-    topic readers accept.
+    written as a file topic under ``out_dir``, with the partition, offset and
+    arrival time that the topic readers expect.
     """
     orders = _valid_nine(spark, tables_dir)
     if bootstrap_servers:
         order_io.publish_orders(orders, bootstrap_servers, topic)
         return order_io.order_json_lines(orders)
     path = f"{out_dir or scratch_dir(spark, 'topic')}/{topic}"
+    # The number has the partition in its upper and the row in its lower 33 bits.
+    number = F.monotonically_increasing_id()
     messages = order_io.order_json_lines(orders).select(
-        F.lit(None).cast("string").alias("key"), "value")
+        F.shiftright(number, 33).cast("int").alias("partition_id"),
+        number.bitwiseAND(F.lit((1 << 33) - 1)).alias("msg_offset"),
+        F.current_timestamp().alias("arrival_ts"), F.lit(None).cast("string").alias("key"), "value")
     messages.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).select("value")

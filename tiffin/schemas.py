@@ -41,11 +41,9 @@ HISTORY_SCHEMA = T.StructType([
 ])
 
 # Every JSON key is first read as text so that 7, "7" and 8.0 can all be
-# judged by one rule; a corrupt-record column catches unparseable values.
-CORRUPT_COLUMN = "_corrupt_record"
+# judged by one rule.
 ORDER_JSON_SCHEMA = T.StructType(
-    [T.StructField(name, T.StringType()) for name in ORDER_FIELDS]
-    + [T.StructField(CORRUPT_COLUMN, T.StringType())])
+    [T.StructField(name, T.StringType()) for name in ORDER_FIELDS])
 
 # Decoded ad click: five text fields plus the UTC day of the click.
 AD_CLICK_FIELDS = ["ts", "delicacies", "restaurant", "user", "ad"]

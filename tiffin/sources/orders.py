@@ -8,41 +8,46 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tiffin.functions.numbers import json_whole_number, trimmed_integer
 from tiffin.functions.times import format_us_time, parse_us_time
-from tiffin.schemas import CORRUPT_COLUMN, ORDER_FIELDS, ORDER_JSON_SCHEMA, RECORD_KEY
+from tiffin.schemas import ORDER_FIELDS, ORDER_JSON_SCHEMA, RECORD_KEY
 
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN}
+_JSON_SPACE = " \t\r\n"
 _ID_FIELDS = ["user_id", "restaurant_id", "order_id"]
 _TEXT_FIELDS = ["app_name", "city_name", "food_category", "order_time"]
 
 
 def _with_json(df: DataFrame, keep: list[str]) -> DataFrame:
-    """Adds ``_j``, the value parsed once as a struct of texts.
+    """Adds ``_j``, the value parsed once, as an array of structs of texts.
+
+    The value is read as the first of two array elements: text after the object
+    changes the number of elements or breaks the array.
 
     The parse sits behind a one-element explode: later filters and
     projections read the ``_j`` column, so the optimizer cannot copy the JSON
     parse into every predicate that checks a field.
     """
-    parsed = F.explode(F.array(F.from_json(F.col("value"), ORDER_JSON_SCHEMA, _JSON_OPTIONS)))
+    array = F.concat(F.lit("["), F.col("value"), F.lit(",{}]"))
+    parsed = F.explode(F.array(F.from_json(array, ArrayType(ORDER_JSON_SCHEMA))))
     return df.select(*keep, "value", parsed.alias("_j"))
 
 
-def _parsed_columns(value: Column, j: Column | None = None) -> list[Column]:
+def _parsed_columns(value: Column, elements: Column) -> list[Column]:
     """Typed order columns plus the first problem found (null when valid)."""
-    if j is None:
-        j = F.from_json(value, ORDER_JSON_SCHEMA, _JSON_OPTIONS)
+    j = F.get(elements, 0)
     ids = {name: json_whole_number(j[name], "bigint") for name in _ID_FIELDS}
     score = json_whole_number(j["score"], "int")
-    is_object = F.ltrim(value).startswith("{") & j[CORRUPT_COLUMN].isNull()
+    text = F.btrim(value, F.lit(_JSON_SPACE))
+    is_object = text.startswith("{") & text.endswith("}") & (F.coalesce(F.size(elements), F.lit(0)) == 2)
 
     def bad(name: str, typed: Column) -> Column:
         return F.when(j[name].isNull(), F.lit(f"{name} missing or null")).when(
             typed.isNull(), F.lit(f"{name} is not a whole number that fits"))
 
     reason = (F.when(value.isNull(), F.lit("null value"))
-              .when(F.trim(value) == "", F.lit("empty value"))
+              .when(text == "", F.lit("empty value"))
               .when(~is_object, F.lit("not a JSON object")))
     reason = F.coalesce(reason, bad("user_id", ids["user_id"]),
                         bad("restaurant_id", ids["restaurant_id"]),

@@ -1,9 +1,9 @@
 """Result sinks: replaced snapshots, idempotent appends, views and console.
 
 Results are stored as parquet folders under a root.  A replaced table is
-written as a new version folder and becomes current when its write commits;
-readers take the newest version, so a reader never sees half a table and a
-failed write leaves the previous version in place.  Appends from streams are
+written as a new folder and becomes current when a marker file names it, so a
+reader never sees half a table and a failed write leaves the previous version
+in place.  Appends from streams are
 written per micro-batch ID, so a replayed micro-batch overwrites its own
 folder instead of adding rows twice.
 """
@@ -11,28 +11,47 @@ folder instead of adding rows twice.
 from __future__ import annotations
 
 import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    """A path and its file system, whatever storage it names."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()), where
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything is stored at ``path``; storage errors are raised."""
+    files, where = _hadoop_path(spark, path)
+    return files.exists(where)
+
+
 def replace_table(df: DataFrame, root: str, name: str, version: int | None = None) -> str:
-    """Replace table ``name`` under ``root`` with ``df`` (a new version folder).
+    """Replace table ``name`` under ``root`` with ``df``; returns the data folder.
 
-    The version folder only appears once Spark commits the write job, so
-    readers of the newest version never see a partial table.
+    The rows go to a new folder.  Only when it is complete does an empty marker file
+    name it, so readers see the old table or the new one.  The highest ``version``
+    (default: the time in milliseconds) is current, and of equal ones the last
+    written; publishing an older version leaves the current one in place.
     """
-    version = int(time.time() * 1000) if version is None else version
-    path = f"{root}/{name}/v={version}"
-    df.write.mode("overwrite").parquet(path)
+    now = time.time_ns()
+    version = now // 1_000_000 if version is None else version
+    label = f"{version:020d}-{now:020d}-{uuid.uuid4().hex[:8]}"
+    path = f"{root}/{name}/data/{label}"
+    df.write.parquet(path)
+    files, marker = _hadoop_path(df.sparkSession, f"{root}/{name}/published/{label}")
+    files.create(marker, False).close()
     return path
 
 
 def read_table_version(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """The newest version of a replaced table (partition pruning on ``v``)."""
-    df = spark.read.parquet(f"{root}/{name}")
-    newest = df.agg(F.max("v")).first()[0]
-    return df.where(F.col("v") == F.lit(newest)).drop("v")
+    """The current version of a replaced table, which may be empty."""
+    files, folder = _hadoop_path(spark, f"{root}/{name}/published")
+    newest = max(status.getPath().getName() for status in files.listStatus(folder))
+    return spark.read.parquet(f"{root}/{name}/data/{newest}")
 
 
 def append_batch(df: DataFrame, root: str, name: str, batch_id: int) -> None:
@@ -40,12 +59,30 @@ def append_batch(df: DataFrame, root: str, name: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{root}/{name}/batch_id={batch_id}")
 
 
+def append_windows(df: DataFrame, root: str, name: str, batch_id: int) -> None:
+    """Append rows with a ``window_start``, kept apart by hour and micro-batch.
+
+    A reader of one window then lists one hour's folder, however long the log is.
+    """
+    hour = F.floor(F.unix_timestamp("window_start") / 3600)
+    (df.withColumn("hour", hour).withColumn("batch_id", F.lit(batch_id))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("hour", "batch_id").parquet(f"{root}/{name}"))
+
+
+def read_window(spark: SparkSession, root: str, name: str, window_start) -> DataFrame:
+    """All rows of one window from a log of ``append_windows``."""
+    hour = int(window_start.timestamp() // 3600)
+    return (spark.read.option("basePath", f"{root}/{name}").parquet(f"{root}/{name}/hour={hour}")
+            .where(F.col("window_start") == F.lit(window_start)).drop("hour", "batch_id"))
+
+
 def read_appended(spark: SparkSession, root: str, name: str, schema=None) -> DataFrame:
     """All rows appended to ``name``, with their ``batch_id``."""
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.option("basePath", f"{root}/{name}").parquet(f"{root}/{name}")
+    return reader.option("basePath", f"{root}/{name}").parquet(f"{root}/{name}").drop("hour")
 
 
 def publish_view(df: DataFrame, name: str) -> None:

@@ -26,12 +26,14 @@ def _kafka_columns(df: DataFrame) -> DataFrame:
 
 def kafka_topic_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
                        options: dict[str, str] | None = None) -> DataFrame:
-    """A Kafka topic as a stream, from the earliest offset on first start."""
+    """A Kafka topic as a stream, from the earliest offset on first start.
+
+    The stream fails if offsets it has not read are gone from the topic.
+    """
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", bootstrap_servers)
               .option("subscribe", topic)
-              .option("startingOffsets", "earliest")
-              .option("failOnDataLoss", "false"))
+              .option("startingOffsets", "earliest"))
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
     return _kafka_columns(reader.load())

@@ -1,105 +1,81 @@
 """Live ad-click service: drop blocked users, block heavy clickers, keep daily counts.
 
-Running counts per (day, user, ad) and per (day, area, city, ad) are kept by
-Spark's streaming aggregation state; every micro-batch appends the counts it
-changed to a log, and a table's current value per key is the one from the
-latest micro-batch (an upsert, resolved on read).
+Every micro-batch appends its clicks per (day, user, ad) to a log; a day's count is the
+sum of its parts, so replaying a micro-batch replaces its own part only.  Users whose
+count reaches the threshold join the blocklist, and later micro-batches drop them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.operators import adclicks as ads
 from tiffin.session import scratch_dir, table_path
-from tiffin.sources.sinks import append_batch, read_appended
+from tiffin.sources.sinks import append_batch, path_exists, read_appended, replace_table
 from tiffin.sources.tables import read_table
 from tiffin.sources.topics import file_topic_stream
-from tiffin.streaming.runner import distinct_record_stream, start
+from tiffin.streaming.runner import distinct_record_stream, run
 
-BLOCKLIST_SCHEMA = "userid string"
-
-
-def latest_per_key(log: DataFrame, key: list[str]) -> DataFrame:
-    """The row of the latest micro-batch for every key of an update log."""
-    w = Window.partitionBy(*key).orderBy(F.col("batch_id").desc())
-    return log.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r", "batch_id")
+_COUNT_KEY = ["day", "user", "ad"]
 
 
 class AdClickService:
-    """Counts clicks of users not blocked at start; blocks users reaching ``threshold``."""
+    """Counts clicks of users not blocked; blocks users reaching ``threshold`` (None: nobody)."""
 
     def __init__(self, spark: SparkSession, root: str, blocklist: DataFrame, places: DataFrame,
                  threshold: int | None):
         self.spark, self.root, self.threshold = spark, root, threshold
-        self.initial_blocklist = ads.blocked_ids(blocklist).checkpoint()
-        self.places = places.select("user", "area", "city")
-
-    def clicks(self, records_stream: DataFrame) -> DataFrame:
-        decoded = ads.decode_clicks(distinct_record_stream(records_stream))
-        decoded = decoded.where(F.col("day").isNotNull())
-        # The blocklist at start is a short list: broadcast to the stream tasks.
-        return decoded.join(F.broadcast(self.initial_blocklist), "user", "left_anti")
+        self.initial_blocklist = blocklist.select("userid").distinct().checkpoint()
+        self.places = places
 
-    def per_user(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("day", "user", "ad", F.col("count").cast("int")).persist()
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         try:
-            if rows.isEmpty():
+            if batch.isEmpty():
                 return
-            append_batch(rows, self.root, "user_ad_counts", batch_id)
+            append_batch(ads.click_rejects(batch), self.root, "rejects", batch_id)
+            blocked = self.initial_blocklist.union(self._added(before=batch_id))
+            clicks = ads.drop_blocked(ads.decode_clicks(batch), blocked)
+            append_batch(ads.daily_user_ad_counts(clicks), self.root, "user_ad_counts", batch_id)
             if self.threshold is not None:
-                self._block(rows, batch_id)
+                self._block(batch_id, blocked)
+            replace_table(self.place_counts(), self.root, "place_ad_counts", version=batch_id)
         finally:
-            rows.unpersist()
-
-    def _block(self, rows: DataFrame, batch_id: int) -> None:
-        heavy = ads.heavy_clickers(rows, self.threshold)
-        try:
-            added = read_appended(self.spark, self.root, "blocklist_added").select("userid")
-            known = self.initial_blocklist.select(F.col("user").alias("userid")).unionByName(added)
-        except Exception:  # nothing added yet
-            known = self.initial_blocklist.select(F.col("user").alias("userid"))
-        new = heavy.join(known, "userid", "left_anti")
+            batch.unpersist()
+
+    def _block(self, batch_id: int, blocked: DataFrame) -> None:
+        """Append users that this micro-batch's clicks brought to the threshold."""
+        log = read_appended(self.spark, self.root, "user_ad_counts").where(F.col("batch_id") <= batch_id)
+        seen = log.where(F.col("batch_id") == batch_id).select(*_COUNT_KEY)
+        counts = log.join(seen, _COUNT_KEY, "left_semi").groupBy(*_COUNT_KEY).agg(F.sum("count").alias("count"))
+        new = ads.heavy_clickers(counts, self.threshold).join(blocked, "userid", "left_anti")
         append_batch(new, self.root, "blocklist_added", batch_id)
 
-    def per_place(self, batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        append_batch(batch.select("day", "area", "city", "ad", F.col("count").cast("string")),
-                     self.root, "place_ad_counts", batch_id)
+    def _added(self, before: int | None = None) -> DataFrame:
+        if not path_exists(self.spark, f"{self.root}/blocklist_added"):
+            return self.spark.createDataFrame([], "userid string")
+        added = read_appended(self.spark, self.root, "blocklist_added", "userid string, batch_id int")
+        return (added if before is None else added.where(F.col("batch_id") < before)).select("userid")
 
     def run(self, records_stream: DataFrame, interval: str | None = None) -> None:
-        """Start both counting queries; with ``interval=None`` process what is available."""
-        clicks = self.clicks(records_stream)
-        users = clicks.groupBy("day", "user", "ad").agg(F.count(F.lit(1)).alias("count"))
-        placed = clicks.join(self.places, "user", "inner")
-        areas = placed.groupBy("day", "area", "city", "ad").agg(F.count(F.lit(1)).alias("count"))
-        queries = [
-            start(users, self.per_user, f"{self.root}/_checkpoint_users", interval,
-                  output_mode="update"),
-            start(areas, self.per_place, f"{self.root}/_checkpoint_places", interval,
-                  output_mode="update"),
-        ]
-        if interval is None:
-            for query in queries:
-                query.awaitTermination()
+        """Process what is available, or go on every ``interval`` until stopped."""
+        run(distinct_record_stream(records_stream), self.process, f"{self.root}/_checkpoint", interval)
 
     # --- current tables -----------------------------------------------------------
 
     def user_counts(self) -> DataFrame:
-        return latest_per_key(read_appended(self.spark, self.root, "user_ad_counts"),
-                              ["day", "user", "ad"])
+        """Clicks per day, user and ad so far."""
+        return (read_appended(self.spark, self.root, "user_ad_counts").groupBy(*_COUNT_KEY)
+                .agg(F.sum("count").cast("int").alias("count")))
 
     def place_counts(self) -> DataFrame:
-        return latest_per_key(read_appended(self.spark, self.root, "place_ad_counts"),
-                              ["day", "area", "city", "ad"])
+        """Clicks per day, area, city and ad so far."""
+        return ads.daily_area_city_counts(self.user_counts(), self.places)
 
     def added_users(self) -> DataFrame:
-        try:
-            return read_appended(self.spark, self.root, "blocklist_added").select("userid")
-        except Exception:  # no user was added
-            return self.spark.createDataFrame([], BLOCKLIST_SCHEMA)
+        """Users that the service has blocked."""
+        return self._added()
 
 
 def _service(spark: SparkSession, tables_dir: str, threshold: int | None) -> AdClickService:
@@ -120,12 +96,12 @@ def stream_area_city_ad_clicks(spark: SparkSession, tables_dir: str) -> DataFram
     return _service(spark, tables_dir, None).place_counts()
 
 
-def stream_blocklist_update(spark: SparkSession, tables_dir: str, threshold: int = 50) -> DataFrame:
+def stream_blocklist_update(spark: SparkSession, tables_dir: str, threshold: int) -> DataFrame:
     """Users added to the blocklist over the stream, each once."""
     return _service(spark, tables_dir, threshold).added_users()
 
 
-def ad_click_counts(spark: SparkSession, tables_dir: str, threshold: int = 50) -> DataFrame:
+def ad_click_counts(spark: SparkSession, tables_dir: str, threshold: int) -> DataFrame:
     """The per-user daily table at the end, for users never blocked during the run."""
     service = _service(spark, tables_dir, threshold)
     return service.user_counts().join(

@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from tiffin.operators.rankings import top_counted
 from tiffin.session import scratch_dir, table_path
 from tiffin.sources import orders as order_io
-from tiffin.sources.sinks import append_batch, publish_view, read_appended, read_table_version, \
-    replace_table
+from tiffin.sources.sinks import (append_batch, append_windows, publish_view, read_appended,
+                                  read_table_version, read_window, replace_table)
 from tiffin.sources.topics import file_topic_stream
-from tiffin.streaming.runner import distinct_record_stream, run_available
+from tiffin.streaming.runner import distinct_record_stream, run
 
 WINDOW = "5 seconds"
 
@@ -101,23 +101,25 @@ class LiveCounts:
             append_batch(rejects, self.root, "rejects", batch_id)
             valid = parsed.where(F.col("reason").isNull())
             partial = partial_counts(valid).persist()
-            append_batch(partial, self.root, "window_counts", batch_id)
+            append_windows(partial, self.root, "window_counts", batch_id)
             newest = partial.agg(F.max("window_start")).first()[0]
             partial.unpersist()
             if newest is not None:
-                self._replace_snapshots(newest, batch_id)
+                self._replace_snapshots(newest)
         finally:
             parsed.unpersist()
 
-    def _replace_snapshots(self, newest, batch_id: int) -> None:
-        log = read_appended(self.spark, self.root, "window_counts").where(
-            F.col("window_start") == F.lit(newest))
+    def _replace_snapshots(self, newest) -> None:
+        """Publish the batch's newest window; its time is the version, so a window
+        that arrives late never replaces a newer one."""
+        log = read_window(self.spark, self.root, "window_counts", newest)
         boards = rank_boards(window_totals(log)).persist()
         for b in BOARDS:
             rows = boards.where(F.col("board") == b.name).select(
                 F.col("item_num" if b.numeric else "item").alias(b.item_name), "number")
-            replace_table(rows, self.root, b.table, version=batch_id)
-            publish_view(boards.where(F.col("board") == b.name), b.table)
+            rows = rows.withColumn("window_start", F.lit(newest))
+            replace_table(rows, self.root, b.table, version=int(newest.timestamp()))
+            publish_view(read_table_version(self.spark, self.root, b.table), b.table)
         boards.unpersist()
 
     def boards(self) -> DataFrame:
@@ -126,11 +128,11 @@ class LiveCounts:
 
 
 def run_live_counts(spark: SparkSession, records_stream: DataFrame, root: str,
-                    checkpoint: str | None = None) -> LiveCounts:
-    """Run the service over everything available on the stream."""
+                    checkpoint: str | None = None, interval: str | None = None) -> LiveCounts:
+    """Run the service over what is available, or every ``interval`` until it is stopped."""
     service = LiveCounts(spark, root)
-    run_available(distinct_record_stream(records_stream), service.process,
-                  checkpoint or f"{root}/_checkpoint")
+    run(distinct_record_stream(records_stream), service.process,
+        checkpoint or f"{root}/_checkpoint", interval)
     return service
 
 
@@ -178,9 +180,7 @@ def stream_orders_per_window(spark: SparkSession, tables_dir: str) -> DataFrame:
 def latest_window_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The category snapshot table at the end of the stream: the newest window only."""
     service = _run(spark, tables_dir)
-    log = read_appended(spark, service.root, "window_counts")
-    newest = log.agg(F.max("window_start")).first()[0]
     snapshot = read_table_version(spark, service.root, "RTA_categoryTop10")
-    return snapshot.select(F.lit(newest).alias("window_start"),
-                           (F.lit(newest) + F.expr("INTERVAL 5 SECONDS")).alias("window_end"),
+    return snapshot.select("window_start",
+                           (F.col("window_start") + F.expr("INTERVAL 5 SECONDS")).alias("window_end"),
                            "categoryID", "number")

@@ -11,14 +11,15 @@ from tiffin.schemas import RECORD_KEY
 
 # Micro-batch interval of the live services.
 BATCH_INTERVAL = "5 seconds"
-# How long a record copy (same partition and offset) is remembered; copies
-# share their arrival time, so this only bounds the de-duplication state.
-COPY_WINDOW = "10 minutes"
 
 
-def distinct_record_stream(records: DataFrame, copy_window: str = COPY_WINDOW) -> DataFrame:
-    """Topic records with copies of the same (partition_id, msg_offset) removed."""
-    return records.withWatermark("arrival_ts", copy_window).dropDuplicatesWithinWatermark(RECORD_KEY)
+def distinct_record_stream(records: DataFrame) -> DataFrame:
+    """Topic records with copies of the same (partition_id, msg_offset) removed.
+
+    No record is too old: a partition may lag behind the others by any time.
+    The state holds only the keys seen.
+    """
+    return records.dropDuplicates(RECORD_KEY)
 
 
 def start(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str,
@@ -39,8 +40,10 @@ def start(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoi
     return writer.start()
 
 
-def run_available(stream: DataFrame, process: Callable[[DataFrame, int], None],
-                  checkpoint: str) -> None:
-    """Process everything available now and wait for the query to finish."""
-    query = start(stream, process, checkpoint, interval=None)
-    query.awaitTermination()
+def run(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str,
+        interval: str | None = None) -> StreamingQuery:
+    """Process what is available and wait for the end, or run on with an ``interval``."""
+    query = start(stream, process, checkpoint, interval=interval)
+    if interval is None:
+        query.awaitTermination()
+    return query
