@@ -86,3 +86,19 @@ def test_batch_leaderboards_agree_with_single_boards(spark, sf, tmp_path):
 def test_daypart_top_orders(spark, sf):
     con = duck(sf, ["history_orders"])
     assert rows(R.daypart_top_orders(spark, sf)) == sql_rows(con, R.DAYPART_TOP_ORDERS_SQL)
+
+
+def test_user_profiles(spark, odd):
+    orders = R.read_history_orders(spark, odd).toPandas()
+    orders = orders[orders["user_id"].notna()]
+    got = {r.user_id: r for r in R.user_profiles(spark, odd).collect()}
+    assert set(got) == set(orders["user_id"])
+    for user, mine in orders.groupby("user_id"):
+        assert got[user].orders == len(mine) and got[user].avg_score == pytest.approx(mine["score"].mean())
+        modes = mine["food_category"].mode()
+        assert got[user].favourite_category == (modes.min() if len(modes) else None)
+
+
+def test_first_rows_of_the_rating_report(spark, sf):
+    report = sorted(R.top_rated_restaurants(spark, sf).collect(), key=lambda r: (r["rank"], r.restaurant_id))
+    assert R.top_rated_restaurants_first_10(spark, sf).collect() == report[:10]

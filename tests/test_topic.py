@@ -190,3 +190,10 @@ def test_merge_writes_rejects_and_appends_once(spark, odd, tmp_path):
     first = P.ingest_orders_dedup(spark, odd, str(tmp_path)).count()
     assert first > 0 and P.ingest_orders_dedup(spark, odd, str(tmp_path)).count() == 0
     assert rows(read_table_version(spark, str(tmp_path), "rejects")) == rows(P.order_message_rejects(spark, odd))
+
+
+def test_audit_adds_up(spark, odd):
+    total = P.order_topic_audit(spark, odd).groupBy().sum("records", "repeats", "rejects").first()
+    assert total[0] + total[1] == len(_records(odd))
+    assert total[2] == P.order_message_rejects(spark, odd).count()
+    assert total[0] - total[2] == P.decode_order_messages(spark, odd).count()

@@ -146,6 +146,27 @@ def batch_leaderboards(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 # --- dayparts -------------------------------------------------------------------
 
+def top_rated_restaurants_first_10(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The printed excerpt of the rating report: its first 10 rows by rank, then ID."""
+    first = top_rated_restaurants(spark, tables_dir).orderBy("rank", "restaurant_id").limit(10)
+    first.show(10, truncate=False)
+    return first
+
+
+def user_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per user of the history: orders, mean score, favourites and last order.
+
+    A favourite is the most frequent value, ties to the smaller one; missing values
+    are never favourites.
+    """
+    orders = with_daypart(read_history_orders(spark, tables_dir).where("user_id is not null"))
+    favourites = {"restaurant": "restaurant_id", "category": "food_category", "platform": "app_name", "daypart": "time"}
+    return orders.groupBy("user_id").agg(
+        F.count("*").alias("orders"), F.avg("score").alias("avg_score"),
+        *(F.mode(column, True).alias(f"favourite_{name}") for name, column in favourites.items()),
+        F.max(F.when(F.col("time").isNotNull(), F.col("order_time"))).alias("last_order_time"))
+
+
 def order_dayparts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stored order with its daypart label (``time``)."""
     return with_daypart(read_history_orders(spark, tables_dir))

@@ -94,6 +94,20 @@ def compact_history(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return spark.read.parquet(path)
 
 
+def order_topic_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per partition: records, repeats, gaps in the offsets, rejects and arrival delay."""
+    parsed = order_io.parse_order_values(order_records(spark, tables_dir), keep=["partition_id", "msg_offset", "arrival_ts"])
+    delay = F.when(F.col("reason").isNull(), F.floor((F.unix_micros("arrival_ts") - F.unix_micros("ts")) / 1000))
+    records = parsed.groupBy("partition_id", "msg_offset").agg(
+        F.count("*").alias("copies"), F.min("arrival_ts").alias("arrival_ts"), F.max(delay).alias("delay"),
+        F.max(F.col("reason").isNotNull().cast("int")).alias("rejected"))
+    return records.groupBy("partition_id").agg(
+        F.count("*").alias("records"), F.sum(F.col("copies") - 1).alias("repeats"),
+        (F.max("msg_offset") - F.min("msg_offset") + 1 - F.count("*")).alias("missing_offsets"),
+        F.sum("rejected").alias("rejects"), F.min("arrival_ts").alias("first_arrival"),
+        F.max("arrival_ts").alias("last_arrival"), F.max("delay").alias("max_delay_ms"))
+
+
 # --- merging the topic into the history ---------------------------------------------
 
 def new_orders_first_write(valid: DataFrame, stored_ids: DataFrame) -> DataFrame:
