@@ -17,6 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tiffin.llm.stages import Stages
 from tiffin.sources.tables import read_table
 
 # A subtree is template where it stands on so many pages of a host and on this share of them.
@@ -153,7 +154,8 @@ def extract_pages(pages: DataFrame) -> DataFrame:
 
     pages = pages.select("page_id", "url", F.col("html").cast("string").alias("html"))
     html = F.col("html")
-    found = pages.select("page_id", host.alias("host"), F.explode(subtrees(html)).alias("subtree"))
+    found = Stages(pages.sparkSession, "pages").keep(
+        pages.select("page_id", host.alias("host"), F.explode(subtrees(html)).alias("subtree")), "subtrees")
     sizes = pages.groupBy(host.alias("host")).agg(F.count("*").alias("n_pages"))
     template = (found.groupBy("host", "subtree").agg(F.count("*").alias("n")).where(F.col("n") >= TEMPLATE_PAGES)
                 .join(sizes, "host").where(F.col("n") >= TEMPLATE_SHARE * F.col("n_pages")).select("host", "subtree"))
