@@ -172,12 +172,15 @@ def near_duplicates(documents: DataFrame, shingle_size: int = 5, percent: int =
         "placed")
     split = (placed.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low < high").select("value"))
-    mixed = stages.keep(placed.join(split, "value").join(candidates, "id"), "mixed")
+    lists = members.groupBy("id").agg(F.collect_list("value").alias("lists"))
+    mixed = stages.keep(placed.join(split, "value").join(candidates, "id").join(lists, "id"), "mixed")
     left, right = (mixed.select(F.col("value").alias(f"v{x}"), F.col("id").alias(x), F.col("component").alias(f"c{x}"),
                                 F.col("n").alias(f"n{x}"), F.col("s").alias(f"s{x}"),
-                                F.col("signature").alias(f"sig{x}")) for x in "ab")
-    across = (left.join(right, (F.col("va") == F.col("vb")) & (F.col("ca") < F.col("cb")) & _plausible(percent))
-              .select("a", "b").distinct())
+                                F.col("signature").alias(f"sig{x}"), F.col("lists").alias(f"lists{x}")) for x in "ab")
+    # Two documents may share several lists; the smallest common one compares them.
+    once = F.array_min(F.array_intersect("listsa", "listsb")) == F.col("va")
+    across = (left.join(right, (F.col("va") == F.col("vb")) & (F.col("ca") < F.col("cb")) & once & _plausible(percent))
+              .select("a", "b"))
     late = stages.keep(_confirmed(across, sets, percent), "late-links")
     merged = connected_components(links.union(late), stages, "all")
 
