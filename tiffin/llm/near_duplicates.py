@@ -25,7 +25,7 @@ from tiffin.sources.tables import read_table
 
 COORDINATES = 32
 # A pair with a similarity of 0.85 agrees in 27 of 32 coordinates on average and
-# in fewer than 17 about twice in a million; at 0.8 it is once in ten thousand.
+# in fewer than 17 about 4 times in a million; at 0.8 it is 1.4 in ten thousand.
 MATCHES = 17
 
 _random = np.random.default_rng(7)
