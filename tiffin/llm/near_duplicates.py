@@ -12,6 +12,8 @@ on the full shingle sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,8 @@ COORDINATES = 32
 # A pair with a similarity of 0.85 agrees in 27 of 32 coordinates on average and
 # in fewer than 17 about 4 times in a million; at 0.8 it is 1.4 in ten thousand.
 MATCHES = 17
+# Words of 64 bits in the parity sketch of a shingle set.
+SKETCH_WORDS = 16
 
 _random = np.random.default_rng(7)
 _MULTIPLIERS = _random.integers(1, 1 << 63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -63,8 +67,15 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch], shingle_size: int) -> Itera
             hashes, first = distinct_per_document(
                 *shingle_hashes(split_words(data, offsets), shingle_size))
             packed = [hashes[a:b].tobytes() for a, b in zip(first[:-1].tolist(), first[1:].tolist())]
+            bits = (mix(hashes ^ _SALTS[1]) % np.uint64(64 * SKETCH_WORDS)).astype(np.int64)
+            sketches = np.zeros((len(packed), 64 * SKETCH_WORDS), bool)
+            for k in range(len(packed)):
+                sketches[k] = np.bincount(bits[first[k]:first[k + 1]], minlength=64 * SKETCH_WORDS) % 2
+            words = pa.array(np.packbits(sketches, axis=1).view(np.int64).ravel())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(row, end - row), pa.array(packed, pa.binary())], ["id", "shingles"])
+                [batch.column(0).slice(row, end - row), pa.array(packed, pa.binary()),
+                 pa.ListArray.from_arrays(np.arange(len(packed) + 1, dtype=np.int32) * SKETCH_WORDS, words)],
+                ["id", "shingles", "sketch"])
 
 
 def _similar(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
@@ -87,14 +98,17 @@ def _set_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _plausible(percent: int) -> Column:
-    """Whether rows with ids, sizes, shared sizes and signatures of a and b can be similar.
+    """Whether rows with ids, sizes, shared sizes, sketches and signatures of a and b can be similar.
 
     ``s`` counts the shingles that a set shares with any other candidate, so the
-    smaller ``s`` bounds the intersection.  Signature values carry their
-    coordinate, so common values are coordinates that agree.
+    smaller ``s`` bounds the intersection.  A sketch holds the parity of the number of
+    shingles that hash to each bit.  Common shingles cancel out, so two sketches never
+    differ in more bits than the sets differ in shingles.  Signature values carry
+    their coordinate, so common values are coordinates that agree.
     """
-    most = F.least("sa", "sb")
-    return ((100 * most >= percent * (F.col("na") + F.col("nb") - most))
+    most, total = F.least("sa", "sb"), F.col("na") + F.col("nb")
+    apart = reduce(add, (F.bit_count(F.col("sketcha")[k].bitwiseXOR(F.col("sketchb")[k])) for k in range(SKETCH_WORDS)))
+    return ((100 * most >= percent * (total - most)) & ((100 + percent) * apart <= (100 - percent) * total)
             & (F.size(F.array_intersect("siga", "sigb")) >= MATCHES))
 
 
@@ -147,18 +161,18 @@ def near_duplicates(documents: DataFrame, shingle_size: int = 5, percent: int =
     signed = stages.keep(members.select("id").distinct().join(classes, "id").select("id", "signature"), "signed")
     sets = stages.keep(
         texts.join(signed.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
-        .mapInArrow(lambda batches: _shingle_sets(batches, shingle_size), "id long, shingles binary"), "sets")
-    own = (sets.mapInArrow(_set_members, "id long, shingle long")
+        .mapInArrow(lambda batches: _shingle_sets(batches, shingle_size), "id long, shingles binary, sketch array<long>"), "sets")
+    own = (sets.select("id", "shingles").mapInArrow(_set_members, "id long, shingle long")
            .groupBy("shingle").agg(F.count("*").alias("n"), F.min("id").alias("id")).where("n = 1")
            .groupBy("id").agg(F.count("*").alias("own")))
     size = (F.octet_length("shingles") / 8).cast("long")
     candidates = stages.keep(
-        signed.join(sets.select("id", size.alias("n")), "id").join(own, "id", "left")
+        signed.join(sets.select("id", size.alias("n"), "sketch"), "id").join(own, "id", "left")
         .withColumn("s", F.col("n") - F.coalesce("own", F.lit(0))).where(100 * F.col("s") >= percent * F.col("n"))
-        .select("id", "n", "s", "signature"), "candidates")
+        .select("id", "n", "s", "sketch", "signature"), "candidates")
 
     one, two = (candidates.select(F.col("id").alias(x), F.col("n").alias(f"n{x}"), F.col("s").alias(f"s{x}"),
-                                  F.col("signature").alias(f"sig{x}")) for x in "ab")
+                                  F.col("sketch").alias(f"sketch{x}"), F.col("signature").alias(f"sig{x}")) for x in "ab")
     members = members.join(candidates.select("id", (1 - F.col("s") / F.col("n")).alias("apart")), "id")
     heads = (members.groupBy("value").agg(F.min(F.struct("apart", "id")).alias("head"), F.count("*").alias("n"))
              .where("n > 1").select("value", F.col("head.id").alias("a")))
@@ -175,11 +189,11 @@ def near_duplicates(documents: DataFrame, shingle_size: int = 5, percent: int =
     lists = members.groupBy("id").agg(F.collect_list("value").alias("lists"))
     mixed = stages.keep(placed.join(split, "value").join(candidates, "id").join(lists, "id"), "mixed")
     left, right = (mixed.select(F.col("value").alias(f"v{x}"), F.col("id").alias(x), F.col("component").alias(f"c{x}"),
-                                F.col("n").alias(f"n{x}"), F.col("s").alias(f"s{x}"),
+                                F.col("n").alias(f"n{x}"), F.col("s").alias(f"s{x}"), F.col("sketch").alias(f"sketch{x}"),
                                 F.col("signature").alias(f"sig{x}"), F.col("lists").alias(f"lists{x}")) for x in "ab")
     # Two documents may share several lists; the smallest common one compares them.
     once = F.array_min(F.array_intersect("listsa", "listsb")) == F.col("va")
-    across = (left.join(right, (F.col("va") == F.col("vb")) & (F.col("ca") < F.col("cb")) & once & _plausible(percent))
+    across = (left.join(right, (F.col("va") == F.col("vb")) & (F.col("ca") < F.col("cb")) & _plausible(percent) & once)
               .select("a", "b"))
     late = stages.keep(_confirmed(across, sets, percent), "late-links")
     merged = connected_components(links.union(late), stages, "all")
