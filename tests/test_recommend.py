@@ -7,6 +7,7 @@ import os
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.recommendation import ALSModel
 
 from tiffin.operators import recommend as rec
 from tiffin.operators import training as tr
@@ -39,15 +40,33 @@ def test_top20_matches_brute_force(spark, sf):
     assert got == expected
 
 
-def test_blocked_scoring_equals_broadcast(spark, sf):
+def test_scoring_in_many_blocks_matches_brute_force(spark, sf):
     model = RC.served_model(spark, sf)
     small = rec.top_k_by_dot(spark, model.restaurants, model.users, 10, "restaurant_id", "user_id",
-                             max_broadcast_bytes=50_000)
+                             block_size=50)
     expected = _brute_top(sf, 1717300000000, 10, by_user=False)
     assert {r.restaurant_id: [x.user_id for x in r.recommendations]
             for r in small.collect()} == expected
 
 
+def test_tied_candidates_rank_by_id_across_blocks(spark):
+    queries = spark.createDataFrame([(1, [1.0, 0.0])], "user_id int, features array<float>")
+    places = spark.createDataFrame([(i, [float(i % 3), 5.0]) for i in range(40)],
+                                   "restaurant_id int, features array<float>")
+    for size in (3, 100):
+        row = rec.top_k_by_dot(spark, queries, places, 15, "user_id", "restaurant_id", block_size=size).first()
+        assert [x.restaurant_id for x in row.recommendations] == [*range(2, 40, 3), 1, 4]
+    nothing = rec.top_k_by_dot(spark, queries, places.limit(0), 15, "user_id", "restaurant_id")
+    assert nothing.count() == 0
+
+
+def test_customers_of_every_restaurant_in_the_history(spark, sf):
+    expected = _brute_top(sf, 1717300000000, 10, by_user=False)
+    ids = {r.restaurant_id for r in RC.read_history_orders(spark, sf).select("restaurant_id").distinct().collect()}
+    got = {r.restaurant_id: r.recommendations for r in RC.recommend_users(spark, sf).collect()}
+    assert got == {i: ",".join(f"客户ID_{u}" for u in expected[i]) for i in ids & set(expected)}
+
+
 def test_reports_and_per_order_forms(spark, sf):
     report = RC.recommend_restaurants(spark, sf)
     per_order = RC.recommend_restaurants_per_order(spark, sf)
@@ -78,6 +97,12 @@ def test_training_beats_mean_and_publishes(spark, sf, tmp_path):
         saved = RC.Model(spark, spark.read.parquet(str(tmp_path / "models/user_factors")),
                          spark.read.parquet(str(tmp_path / "models/restaurant_factors")))
         assert saved.version == result.model_version
+        loaded = ALSModel.load(str(tmp_path / f"models/{saved.version}"))
+        pairs = RC.order_ratings(spark, sf).select("user_id", "restaurant_id", "rating").limit(500).checkpoint()
+        ours = {(r.user_id, r.restaurant_id): r.prediction
+                for r in rec.predict(pairs, saved.users, saved.restaurants).collect()}
+        theirs = {(r.user_id, r.restaurant_id): r.prediction for r in tr.held_out_scores(loaded, pairs).collect()}
+        assert ours and ours == pytest.approx(theirs, rel=1e-4)
 
 
 def test_large_ids_fail_clearly(spark):

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tests.conftest import rows
 from tiffin.functions.times import daypart
 from tiffin.plans import ads as A
+from tiffin.plans import recommend
 from tiffin.plans import topic as P
 from tiffin.schemas import RECORD_SCHEMA
 from tiffin.session import table_path
@@ -103,6 +104,14 @@ def test_ad_click_streams_equal_batch(spark, sf):
         A.add_to_blocklist(spark, sf, threshold=20))
 
 
+def test_live_customers_per_order_match_the_batch_lists(spark, sf):
+    lists = recommend.recommend_top10_all_restaurants(spark, sf, k=3).select(
+        "restaurant_id", F.transform("recommendations", lambda r: F.concat(F.lit("用户ID_"), r["user_id"])).alias("ids"))
+    orders = P.decode_order_messages(spark, sf).select(F.col("restaurant_id").cast("int"))
+    expected = orders.join(lists, "restaurant_id").select("restaurant_id", F.array_join("ids", ","))
+    assert rows(LO.stream_recommend_users(spark, sf)) == rows(expected)
+
+
 def test_live_recommendations_one_row_per_known_order(spark, sf):
     recs = LO.stream_recommend_restaurants(spark, sf)
     decoded = P.decode_order_messages(spark, sf)

@@ -13,15 +13,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-# Largest candidate matrix (float64 bytes) shipped to every task at once.
-# Larger candidate sets are scored block by block and the partial lists merged.
-MAX_BROADCAST_BYTES = 256 * 1024 * 1024
-# Scores computed per task at once (rows x candidates), bounding task memory.
-SCORE_CELLS_PER_CHUNK = 4_000_000
+from tiffin.session import shared_dir
+
+# Candidates and queries that are scored against each other at once, which bounds
+# the memory of a task.
+CANDIDATES_PER_BLOCK = 4096
+QUERIES_PER_CHUNK = 512
 
 
 class NoCompleteModel(RuntimeError):
@@ -73,100 +73,83 @@ def dot(a, b):
                        F.lit(0.0).cast("double"), lambda acc, v: acc + v)
 
 
-def _top_k_scorer(shipped, k: int, query_id: str, features: str):
-    """A mapInPandas function scoring query rows against one broadcast block."""
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids, matrix = shipped.value
-        n = len(ids)
-        take = min(k, n)
-        step = max(1, SCORE_CELLS_PER_CHUNK // max(n, 1))
-        for batch in batches:
-            for start in range(0, len(batch), step):
-                chunk = batch.iloc[start:start + step]
-                if n == 0 or chunk.empty:
-                    continue
-                queries = np.vstack(chunk[features].to_numpy()).astype(np.float64)
-                scores = queries @ matrix.T
-                # Candidates are sorted by ID, so a stable sort on the negated
-                # score breaks ties toward the smaller ID.
-                best = np.argsort(-scores, axis=1, kind="stable")[:, :take]
-                rows = np.arange(len(chunk))[:, None]
-                top_scores = scores[rows, best].astype(np.float32)
-                yield pd.DataFrame({
-                    query_id: chunk[query_id].to_numpy(),
-                    "_cand": list(ids[best]),
-                    "_score": list(top_scores),
-                })
-
-    return score
+def _packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Pack query rows (id, features) into few rows: ids and one flat feature array."""
+    for batch in batches:
+        for start in range(0, len(batch), QUERIES_PER_CHUNK):
+            part = batch.iloc[start:start + QUERIES_PER_CHUNK]
+            yield pd.DataFrame({"query_ids": [part.iloc[:, 0].to_numpy()],
+                                "query_features": [np.concatenate(part.iloc[:, 1].to_list())]})
+
+
+def _block_top_k(batches: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFrame]:
+    """The k best candidates of one block for every query of one chunk."""
+    for batch in batches:
+        for queries, query_features, block in zip(batch["query_ids"], batch["query_features"],
+                                                  batch["candidates"]):
+            ids = np.array([c["id"] for c in block], np.int32)
+            matrix = np.array([c["features"] for c in block], np.float64)
+            scores = query_features.astype(np.float64).reshape(len(queries), -1) @ matrix.T
+            take = min(k, len(ids))
+            least = -np.partition(-scores, take - 1, axis=1)[:, take - 1]
+            best = []
+            for row, low in zip(scores, least):
+                # Candidates are sorted by ID, so a stable sort breaks ties toward the smaller one.
+                good = np.flatnonzero(row >= low)
+                best.append(good[np.argsort(-row[good], kind="stable")[:take]])
+            best = np.array(best)
+            yield pd.DataFrame({"query": np.repeat(queries, take), "candidate": ids[best].ravel(),
+                                "score": np.take_along_axis(scores, best, axis=1).ravel()})
 
 
 class CandidateIndex:
-    """Candidate factors shipped to the tasks once, for many top-k queries.
+    """Candidate factors in blocks of rows, for many top-k queries.
 
-    The candidate count and rank are checked first: a candidate set beyond
-    ``max_broadcast_bytes`` is cut into blocks under that size (by a hash of
-    the ID), and each block is broadcast as a dense matrix sorted by ID.
-    Building the index once per model version lets a stream score every
-    micro-batch without re-reading or re-sending the model.
+    The blocks are a distributed table of about ``block_size`` candidates a row,
+    sorted by ID.  It is checkpointed once per model version, so a stream scores
+    every micro-batch without reading the model again.
     """
 
     def __init__(self, spark: SparkSession, candidates: DataFrame, cand_id: str,
-                 max_broadcast_bytes: int = MAX_BROADCAST_BYTES):
+                 block_size: int = CANDIDATES_PER_BLOCK):
+        shared_dir(spark)
         self.cand_id = cand_id
-        stats = candidates.agg(F.count(F.lit(1)), F.max(F.size("features"))).first()
-        n_cand, rank = int(stats[0]), int(stats[1] or 0)
-        n_blocks = max(1, math.ceil(n_cand * max(rank, 1) * 8 / max_broadcast_bytes))
-        self.blocks = []
-        for block in range(n_blocks):
-            part = candidates if n_blocks == 1 else candidates.where(
-                F.pmod(F.hash(cand_id), F.lit(n_blocks)) == block)
-            local = part.select(F.col(cand_id).cast("int").alias("id"), "features").toPandas()
-            local = local.sort_values("id", kind="stable")
-            ids = local["id"].to_numpy(dtype=np.int32)
-            matrix = (np.vstack(local["features"].to_numpy()).astype(np.float64)
-                      if len(local) else np.zeros((0, rank)))
-            self.blocks.append(spark.sparkContext.broadcast((ids, matrix)))
+        self.n_blocks = max(1, math.ceil(candidates.count() / block_size))
+        self.blocks = (
+            candidates.select(F.col(cand_id).cast("int").alias("id"), "features")
+            .groupBy(F.pmod(F.hash("id"), F.lit(self.n_blocks)).alias("block"))
+            .agg(F.sort_array(F.collect_list(F.struct("id", "features"))).alias("candidates"))
+            .checkpoint())
 
     def top_k(self, queries: DataFrame, k: int, query_id: str,
               out: str = "recommendations") -> DataFrame:
         """For every query row (query_id, features), the k best candidates.
 
         Exact: every candidate is scored, highest first, ties to the smaller
-        candidate ID; each task emits only its top k per query, never pairs.
+        candidate ID.  Chunks of queries meet blocks of candidates, and each meeting
+        passes on only the best k per query, never all pairs.
         Output: query_id and ``out`` as array<struct<cand_id int, rating float>>.
         """
-        cand_id = self.cand_id
-        part_schema = T.StructType([
-            T.StructField(query_id, T.IntegerType()),
-            T.StructField("_cand", T.ArrayType(T.IntegerType())),
-            T.StructField("_score", T.ArrayType(T.FloatType())),
-        ])
-        q = queries.select(F.col(query_id).cast("int").alias(query_id), "features")
-        partials = [q.mapInPandas(_top_k_scorer(b, k, query_id, "features"), part_schema)
-                    for b in self.blocks]
-        pairs = F.arrays_zip(F.col("_cand").alias(cand_id), F.col("_score").alias("rating"))
-        if len(partials) == 1:
-            return partials[0].select(query_id, pairs.alias(out))
-        merged = partials[0]
-        for p in partials[1:]:
-            merged = merged.unionByName(p)
-        entries = merged.select(query_id, F.explode(pairs).alias("e"))
-        ordered = entries.groupBy(query_id).agg(F.sort_array(F.collect_list(F.struct(
-            (-F.col("e.rating")).alias("neg"), F.col(f"e.{cand_id}").alias(cand_id),
-            F.col("e.rating").alias("rating")))).alias("_all"))
-        return ordered.select(query_id, F.transform(
-            F.slice("_all", 1, k),
-            lambda e: F.struct(e[cand_id].alias(cand_id), e["rating"].alias("rating"))).alias(out))
+        chunks = (queries.select(F.col(query_id).cast("int"), "features")
+                  .mapInPandas(_packed, "query_ids array<int>, query_features array<float>")
+                  .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(self.n_blocks - 1)))))
+        scored = (chunks.join(self.blocks, "block").select("query_ids", "query_features", "candidates")
+                  .mapInPandas(lambda batches: _block_top_k(batches, k),
+                               "query int, candidate int, score double"))
+        best_first = Window.partitionBy("query").orderBy(F.desc("score"), "candidate")
+        entry = F.struct("place", F.col("candidate").alias(self.cand_id),
+                         F.col("score").cast("float").alias("rating"))
+        return (scored.withColumn("place", F.row_number().over(best_first)).where(F.col("place") <= k)
+                .groupBy("query").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+                .select(F.col("query").alias(query_id),
+                        F.transform("entries", lambda e: e.dropFields("place")).alias(out)))
 
 
 def top_k_by_dot(spark: SparkSession, queries: DataFrame, candidates: DataFrame, k: int,
                  query_id: str, cand_id: str, out: str = "recommendations",
-                 max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+                 block_size: int = CANDIDATES_PER_BLOCK) -> DataFrame:
     """For every query row, the k candidates with the highest dot product (exact)."""
-    index = CandidateIndex(spark, candidates, cand_id, max_broadcast_bytes)
-    return index.top_k(queries, k, query_id, out)
+    return CandidateIndex(spark, candidates, cand_id, block_size).top_k(queries, k, query_id, out)
 
 
 def predict(ratings: DataFrame, users: DataFrame, restaurants: DataFrame) -> DataFrame:

@@ -228,8 +228,9 @@ def training_ratings(spark: SparkSession, json_lines_path: str, seed: int = 11)
 
 
 def _fit_and_score(ratings: DataFrame, preset: tr.Preset, seed: int):
+    """Fit and evaluate one preset; ``ratings`` is read several times, so it should be checkpointed."""
     tr.check_ids(ratings)
-    train = ratings.where(F.col("split") == "train").checkpoint()
+    train = ratings.where(F.col("split") == "train")
     test = ratings.where(F.col("split") == "test")
     train_stats = train.agg(F.count(F.lit(1)), F.avg("rating")).first()
     n_train, train_mean = int(train_stats[0]), float(train_stats[1] or 0.0)
@@ -248,7 +249,7 @@ def train_recommender(spark: SparkSession, tables_dir: str, model_root: str | No
     """
     model_root = model_root or scratch_dir(spark, f"als_model_{preset.name}")
     export_orders_json_lines(spark, tables_dir, f"{model_root}/training_input")
-    ratings = training_ratings(spark, f"{model_root}/training_input/orders", seed)
+    ratings = training_ratings(spark, f"{model_root}/training_input/orders", seed).checkpoint()
     model, ev, n_train = _fit_and_score(ratings, preset, seed)
     published = tr.passes_gate(ev)
     version = tr.save_factors(model, model_root) if published else None
