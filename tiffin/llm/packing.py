@@ -13,6 +13,7 @@ from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import lru_cache
 from string import punctuation
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -34,26 +35,42 @@ class WordTokenizer:
     """Token ids of texts, encoding each distinct word once.
 
     Works for tokenizers that ignore case and treat words between spaces, and within
-    them runs of letters and of symbols, independently.
+    them runs of letters and of symbols, independently; a run's last token, and no
+    other, is marked as a word end.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {"": b""}
+        self.word_end = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.word_end[[k for token, k in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
 
     def _learn(self, words: set[str]) -> None:
-        """Encode new words; letters and the symbols after them are separate units."""
-        parts = {}
+        """Encode new words; letters and the symbols after them are separate runs."""
+        parts, runs, mixed = {}, set(), []
         for word in words:
             letters = word.rstrip(punctuation)
-            if letters.isalpha():
-                parts[word] = (letters.lower() if letters.isascii() else letters, word[len(letters):])
+            if letters.isascii():
+                one_run = letters.isalpha() or not letters
+                letters = letters.lower()
             else:
-                parts[word] = (word, "")
-        new = list({unit for pair in parts.values() for unit in pair}.difference(self.known))
-        for unit, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[unit] = np.array(found.ids, "<u4").tobytes()
+                one_run = letters.lower().isalpha() and is_normalized("NFC", letters)
+            if one_run:
+                parts[word] = pair = (letters, word[len(letters):])
+                runs.update(pair)
+            else:
+                mixed.append(word)
+        new = list(runs.difference(self.known))
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(new)], add_special_tokens=False)[0].ids, "<u4")
+        ends = 4 * (np.flatnonzero(self.word_end[ids]) + 1)
+        if len(ends) == len(new):
+            data = ids.tobytes()
+            self.known.update(zip(new, map(data.__getitem__, map(slice, [0, *ends[:-1].tolist()], ends.tolist()))))
+        else:
+            mixed += new
+        for word, found in zip(mixed, self.tokenizer.encode_batch_fast(mixed, add_special_tokens=False)):
+            self.known[word] = np.array(found.ids, "<u4").tobytes()
         for word, (letters, symbols) in parts.items():
             self.known[word] = self.known[letters] + self.known[symbols]
 
@@ -63,7 +80,7 @@ class WordTokenizer:
         for k in range(0, len(texts), 256):
             split = [(text or "").replace("\n", " ").split(" ") for text in texts[k:k + 256]]
             if len(self.known) > KEPT_WORDS:
-                self.known.clear()
+                self.known = {"": b""}
             self._learn(set().union(*split).difference(self.known))
             out += [b"".join(map(self.known.__getitem__, words)) for words in split]
         return out
