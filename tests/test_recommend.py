@@ -9,9 +9,11 @@ import pandas as pd
 import pytest
 from pyspark.ml.recommendation import ALSModel
 
+from tests.conftest import duck, rows, sql_rows
 from tiffin.operators import recommend as rec
 from tiffin.operators import training as tr
 from tiffin.plans import recommend as RC
+from tiffin.plans.topic import split_ratings
 
 
 def _brute_top(d, version, k, by_user=True):
@@ -89,6 +91,12 @@ def test_model_rmse_matches_numpy(spark, sf):
     assert set(gate) == {1717000000000, 1717300000000}
 
 
+def test_training_file_keeps_the_split_of_the_ratings(spark, sf, tmp_path):
+    columns = ["user_id", "restaurant_id", "rating", "split"]
+    got = RC.training_ratings(spark, sf, str(tmp_path / "orders")).select(columns)
+    assert rows(got) == rows(split_ratings(spark, sf).select(columns))
+
+
 def test_training_beats_mean_and_publishes(spark, sf, tmp_path):
     result = RC.train_recommender(spark, sf, str(tmp_path / "models")).first()
     assert result.n_test > 0 and result.rmse < result.mean_rmse
@@ -112,6 +120,5 @@ def test_large_ids_fail_clearly(spark):
 
 
 def test_newest_model_matches_sql(spark, odd):
-    from tests.conftest import duck, rows, sql_rows
     con = duck(odd, ["user_factors", "restaurant_factors"])
     assert rows(RC.newest_complete_model(spark, odd)) == sql_rows(con, RC.NEWEST_COMPLETE_MODEL_SQL)

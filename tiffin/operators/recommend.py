@@ -22,6 +22,8 @@ from tiffin.session import shared_dir
 # the memory of a task.
 CANDIDATES_PER_BLOCK = 4096
 QUERIES_PER_CHUNK = 512
+# Ratings of one restaurant are joined with its factors in this many parts.
+RATING_PARTS = 16
 
 
 class NoCompleteModel(RuntimeError):
@@ -152,6 +154,13 @@ def top_k_by_dot(spark: SparkSession, queries: DataFrame, candidates: DataFrame,
     return CandidateIndex(spark, candidates, cand_id, block_size).top_k(queries, k, query_id, out)
 
 
+def join_restaurants(ratings: DataFrame, restaurants: DataFrame, key: list[str]) -> DataFrame:
+    """Ratings with the columns of their restaurant; no task gets all ratings of a popular one."""
+    parts = F.explode(F.sequence(F.lit(0), F.lit(RATING_PARTS - 1)))
+    return (ratings.withColumn("_part", F.pmod(F.hash("user_id"), F.lit(RATING_PARTS)))
+            .join(restaurants.withColumn("_part", parts), [*key, "_part"]).drop("_part"))
+
+
 def predict(ratings: DataFrame, users: DataFrame, restaurants: DataFrame) -> DataFrame:
     """Ratings whose user and restaurant both have factors, with ``prediction``.
 
@@ -164,6 +173,7 @@ def predict(ratings: DataFrame, users: DataFrame, restaurants: DataFrame) -> Dat
                            F.col("features").alias("_rf"))
     joined = (ratings.withColumn("user_id", F.col("user_id").try_cast("int"))
               .withColumn("restaurant_id", F.col("restaurant_id").try_cast("int"))
-              .join(u, "user_id").join(r, "restaurant_id"))
+              .join(u, "user_id"))
+    joined = join_restaurants(joined, r, ["restaurant_id"])
     return joined.withColumn("prediction", dot(F.col("_uf"), F.col("_rf")).cast("float")).drop(
         "_uf", "_rf")

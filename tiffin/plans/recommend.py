@@ -18,8 +18,8 @@ from tiffin.operators import recommend as rec
 from tiffin.operators import training as tr
 from tiffin.operators.replicate import repeat_rows
 from tiffin.plans.reports import read_history_orders
-from tiffin.plans.topic import export_orders_json_lines, order_ratings
-from tiffin.schemas import ORDER_FIELDS
+from tiffin.plans.topic import decode_order_messages, order_ratings
+from tiffin.schemas import RECORD_KEY
 from tiffin.session import scratch_dir
 from tiffin.sources import orders as order_io
 from tiffin.sources.sinks import replace_table
@@ -202,7 +202,7 @@ def model_gate(spark: SparkSession, tables_dir: str, gate: float = tr.RMSE_GATE)
     ratings = order_ratings(spark, tables_dir).select(
         F.col("user_id").try_cast("int").alias("user_id"),
         F.col("restaurant_id").try_cast("int").alias("restaurant_id"), "rating")
-    preds = (ratings.join(users, "user_id").join(restaurants, ["model_version", "restaurant_id"])
+    preds = (rec.join_restaurants(ratings.join(users, "user_id"), restaurants, ["model_version", "restaurant_id"])
              .withColumn("prediction", rec.dot(F.col("_uf"), F.col("_rf")).cast("float")))
     stats = _error_stats(preds, ["model_version"])
     n = F.coalesce(F.col("n"), F.lit(0)).cast("bigint")
@@ -213,18 +213,16 @@ def model_gate(spark: SparkSession, tables_dir: str, gate: float = tr.RMSE_GATE)
 
 # --- training ----------------------------------------------------------------------
 
-def training_ratings(spark: SparkSession, json_lines_path: str, seed: int = 11) -> DataFrame:
-    """Ratings from a JSON-lines order file, tagged 'train'/'test' repeatably.
+def training_ratings(spark: SparkSession, tables_dir: str, path: str, seed: int = 11) -> DataFrame:
+    """Ratings of the topic's orders, tagged 'train' or 'test' like those of ``split_ratings``.
 
-    Lines carry no topic position, so each order is keyed by its content plus
-    an occurrence number among identical lines.
+    The orders are written under ``path`` as JSON lines, the training file, with one
+    folder for each side of the split, and read back from there.
     """
-    orders = order_io.read_order_json_lines(spark, json_lines_path)
-    keyed = tr.with_occurrence(orders, ORDER_FIELDS)
-    ratings = keyed.select("user_id", "restaurant_id", score_rating(F.col("score")).alias("rating"),
-                           *ORDER_FIELDS, "_occurrence")
-    tagged = tr.hash_split(ratings, [*ORDER_FIELDS, "_occurrence"], 0.2, seed)
-    return tagged.select("user_id", "restaurant_id", "rating", "split")
+    orders = tr.hash_split(decode_order_messages(spark, tables_dir), RECORD_KEY, seed=seed)
+    order_io.write_order_json_lines(orders, path, folders=["split"])
+    return order_io.read_order_json_lines(spark, path, folders=["split"]).select(
+        "user_id", "restaurant_id", score_rating(F.col("score")).alias("rating"), "split")
 
 
 def _fit_and_score(ratings: DataFrame, preset: tr.Preset, seed: int):
@@ -248,8 +246,7 @@ def train_recommender(spark: SparkSession, tables_dir: str, model_root: str | No
     the factor tables there) only when rmse <= 1.5 on a non-empty test set.
     """
     model_root = model_root or scratch_dir(spark, f"als_model_{preset.name}")
-    export_orders_json_lines(spark, tables_dir, f"{model_root}/training_input")
-    ratings = training_ratings(spark, f"{model_root}/training_input/orders", seed).checkpoint()
+    ratings = training_ratings(spark, tables_dir, scratch_dir(spark, "training_input"), seed).checkpoint()
     model, ev, n_train = _fit_and_score(ratings, preset, seed)
     published = tr.passes_gate(ev)
     version = tr.save_factors(model, model_root) if published else None
@@ -269,9 +266,7 @@ def train_recommender_batch_preset(spark: SparkSession, tables_dir: str,
 
 def compare_recommender_presets(spark: SparkSession, tables_dir: str, seed: int = 11) -> DataFrame:
     """Both presets fitted on one split and scored on the same test rows."""
-    work = scratch_dir(spark, "compare_presets")
-    export_orders_json_lines(spark, tables_dir, work)
-    ratings = training_ratings(spark, f"{work}/orders", seed).checkpoint()
+    ratings = training_ratings(spark, tables_dir, scratch_dir(spark, "compare_presets"), seed).checkpoint()
     rows = []
     for preset in (tr.STREAM_PRESET, tr.BATCH_PRESET):
         _, ev, _ = _fit_and_score(ratings, preset, seed)

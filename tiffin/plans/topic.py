@@ -222,5 +222,5 @@ def publish_orders_to_topic(spark: SparkSession, tables_dir: str, out_dir: str |
         F.shiftright(number, 33).cast("int").alias("partition_id"),
         number.bitwiseAND(F.lit((1 << 33) - 1)).alias("msg_offset"),
         F.current_timestamp().alias("arrival_ts"), F.lit(None).cast("string").alias("key"), "value")
-    messages.write.mode("overwrite").parquet(path)
+    messages.write.parquet(path)
     return spark.read.parquet(path).select("value")

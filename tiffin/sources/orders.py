@@ -6,6 +6,8 @@ streaming reads and JSON-lines files all apply the same validity rules.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -125,30 +127,32 @@ def history_rejects(history: DataFrame) -> DataFrame:
             .where(F.size("bad_columns") > 0))
 
 
-def order_json_lines(orders: DataFrame) -> DataFrame:
-    """Orders as one JSON object per row (column ``value``).
+def order_json_lines(orders: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Orders as one JSON object per row (column ``value``), after the columns to ``keep``.
 
     Keys are written in the producer's order; ``ts`` is US-style text in UTC
     and is left out when null, as are other null fields.
     """
     body = F.struct(*[F.col(c) for c in ORDER_FIELDS if c != "ts"],
                     format_us_time(F.col("ts")).alias("ts"))
-    return orders.select(F.to_json(body).alias("value"))
+    return orders.select(*keep, F.to_json(body).alias("value"))
 
 
-def decode_json_lines(lines: DataFrame) -> DataFrame:
+def decode_json_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Typed orders from a DataFrame of JSON text lines (column ``value``)."""
-    parsed = _with_json(lines, []).select(*_parsed_columns(F.col("value"), F.col("_j")))
+    parsed = _with_json(lines, list(keep)).select(*keep, *_parsed_columns(F.col("value"), F.col("_j")))
     return parsed.where(F.col("reason").isNull()).drop("reason")
 
 
-def read_order_json_lines(spark, path: str) -> DataFrame:
+def read_order_json_lines(spark, path: str, folders: Sequence[str] = ()) -> DataFrame:
     """Typed orders from JSON-lines text files; invalid lines are skipped.
 
+    ``folders`` names the columns that the files are partitioned by.
+
     Use :func:`count_skipped_json_lines` on the same path for the number of
     lines that were skipped.
     """
-    return decode_json_lines(spark.read.text(path))
+    return decode_json_lines(spark.read.text(path), folders)
 
 
 def count_skipped_json_lines(spark, path: str) -> int:
@@ -158,9 +162,9 @@ def count_skipped_json_lines(spark, path: str) -> int:
     return parsed.where(F.col("reason").isNotNull()).count()
 
 
-def write_order_json_lines(orders: DataFrame, path: str) -> None:
-    """Write orders as JSON-lines text files into a folder (replacing it)."""
-    order_json_lines(orders).write.mode("overwrite").text(path)
+def write_order_json_lines(orders: DataFrame, path: str, folders: Sequence[str] = ()) -> None:
+    """Write orders as JSON-lines text files into a new folder, partitioned by ``folders``."""
+    order_json_lines(orders, folders).write.partitionBy(*folders).text(path)
 
 
 def publish_orders(orders: DataFrame, bootstrap_servers: str, topic: str,
