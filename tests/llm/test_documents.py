@@ -8,6 +8,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
@@ -116,6 +117,17 @@ def test_repeated_passages_are_cut_from_all_but_one(spark):
     assert all(left[k].n_chars == len(left[k].text) for k in range(14))
 
 
+def test_a_line_said_again_and_again_makes_few_windows(spark):
+    line = words(12, 30)
+    texts = [" ".join([*words(60, 31 + k), *(line * 40), *words(55 + k, 41 + k)]) for k in range(3)]
+    table = docs(spark, texts)
+    batch = pa.RecordBatch.from_pydict({"doc": [0, 1, 2], "text": texts})
+    assert sum(map(len, passages._windows(iter([batch]), 46))) < 120
+    found = passages.repeated_passages(table).collect()
+    assert len({r.doc_id for r in found}) == 2
+    assert all(texts[r.doc_id][r.start:r.end] == " ".join(line * 40) for r in found)
+
+
 def test_token_ids_equal_the_reference_encoder(spark):
     rng = random.Random(3)
     texts = [None, "", " ", "a" * 3000, "ab" * 700, " " * 2000 + "x", "\n\n \t x", "日本語テキスト" * 300, "<|endoftext|>",

@@ -32,12 +32,17 @@ def _windows(batches: Iterator[pa.RecordBatch], span: int) -> Iterator[pa.Record
     for batch in batches:
         for row, end, data, offsets in text_slices(batch.column(1)):
             hashes, first = shingle_hashes(split_words(data, offsets), SHINGLE)
-            order = batch.column(0).slice(row, end - row).to_numpy(zero_copy_only=False)
+            sizes = batch.column(0).slice(row, end - row).to_numpy(zero_copy_only=False)
             for salt in range(FUNCTIONS):
                 values, places, low, high = compact_windows(hashes, first, salt, span)
+                # Where the minimum itself recurs, its first window holds all others that end there.
+                order = np.lexsort((places, high, values))
+                again = (np.diff(values[order]) == 0) & (np.diff(high[order]) == 0)
+                order = order[np.append(True, ~again)[:len(order)]]
+                values, places, low, high = (part[order] for part in (values, places, low, high))
                 doc = np.searchsorted(first, places, "right") - 1
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(values.view(np.int64)), pa.array(order[doc]), pa.array(np.full(len(doc), salt, np.int32)),
+                    [pa.array(values.view(np.int64)), pa.array(sizes[doc]), pa.array(np.full(len(doc), salt, np.int32)),
                      pa.array((low - first[doc]).astype(np.int32)), pa.array((high - first[doc]).astype(np.int32))],
                     ["value", "doc", "salt", "low", "high"])
 
