@@ -117,6 +117,21 @@ def test_repeated_passages_are_cut_from_all_but_one(spark):
     assert all(left[k].n_chars == len(left[k].text) for k in range(14))
 
 
+def test_passages_of_lines_that_shorter_documents_have_too(spark):
+    texts, held = [], []
+    for k in range(12):
+        lines = [words(12, 1000 * k + n + 200) for n in range(5)]
+        passage = sum(lines, [])
+        edited = list(passage)
+        edited[30] = "changed"
+        texts += [" ".join([*words(20, 1000 * k + 10 * n + j + 300), *line, *words(20, 1000 * k + 10 * n + j + 400)])
+                  for n, line in enumerate(lines) for j in range(4)]
+        held.append((len(texts), len(texts) + 1, len(texts) + 2))
+        texts += [" ".join([*words(80 + 40 * j, 1000 * k + j + 500), *copy]) for j, copy in enumerate((passage, passage, edited))]
+    found = {r.doc_id for r in passages.repeated_passages(docs(spark, texts)).collect()}
+    assert found == {doc for _, *copies in held for doc in copies}
+
+
 def test_a_line_said_again_and_again_makes_few_windows(spark):
     line = words(12, 30)
     texts = [" ".join([*words(60, 31 + k), *(line * 40), *words(55 + k, 41 + k)]) for k in range(3)]

@@ -5,6 +5,10 @@ function, and equal runs in two documents belong to windows with equal minimum
 hashes.  Windows are joined on that hash.  Two documents become candidates where
 windows of at least ``ENOUGH`` functions overlap by a whole passage; their texts are
 then compared.
+
+The shortest document with a hash need not hold the passage around it.  So places that
+lie in shared windows are also looked up by what they say: by digests of whole passages,
+whose holders all have the same words, and of the runs that an edited copy keeps.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tiffin.llm.stages import Stages
 from tiffin.llm.windows import compact_windows
-from tiffin.llm.words import shingle_hashes, split_words, text_slices
+from tiffin.llm.words import distinct_per_document, mix, shingle_hashes, split_words, text_slices
 from tiffin.sources.tables import read_table
 
 SHINGLE = 5
@@ -63,6 +67,52 @@ def _overlapping(batches: Iterator[pa.RecordBatch], span: int) -> Iterator[pa.Re
         yield pa.RecordBatch.from_arrays([c.filter(pa.array(keep)) for c in batch.columns[:2]], ["doc", "other"])
 
 
+def run_digests(hashes: np.ndarray, size: int) -> np.ndarray:
+    """A digest of every ``size`` hashes in a row, in their order."""
+    width = 1
+    while width < size:
+        step = min(width, size - width)
+        hashes = mix(hashes[:-step] * np.uint64(0x9FB21C651E98DF25) + hashes[step:])
+        width += step
+    return hashes
+
+
+def kept_run(span: int, percent: int) -> int:
+    """Shingles in a row that a passage of ``span`` shares with a copy that has words replaced."""
+    agree = -(-span * percent // 100)
+    return max(1, agree // ((span - agree) // SHINGLE + 1))
+
+
+def _runs(batches: Iterator[pa.RecordBatch], span: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """Digests of the passages that lie in shared windows of ENOUGH functions, and of their parts."""
+    part = kept_run(span, percent)
+    for batch in batches:
+        for row, end, data, offsets in text_slices(batch.column(1)):
+            hashes, first = shingle_hashes(split_words(data, offsets), SHINGLE)
+            windows = batch.column(2).slice(row, end - row)
+            begin = np.repeat(first[:-1], windows.value_lengths().to_numpy())
+            salt, low, high = (windows.flatten().field(i).to_numpy() for i in range(3))
+            # A window holds the passages that start in low .. high - span + 1.
+            change = np.zeros((FUNCTIONS, len(hashes) + 2), np.int64)
+            np.add.at(change, (salt, begin + low), 1)
+            np.add.at(change, (salt, begin + high - span + 2), -1)
+            passages = np.flatnonzero((np.cumsum(change, 1) > 0).sum(0) >= ENOUGH)
+            reach = np.zeros(len(hashes) + 2, np.int64)
+            np.add.at(reach, passages, 1)
+            np.add.at(reach, passages + span - part + 1, -1)
+            for size, places in ((span, passages), (part, np.flatnonzero(np.cumsum(reach) > 0))):
+                values, ends = distinct_per_document(run_digests(hashes, size)[places], np.searchsorted(places, first))
+                docs = batch.column(0).slice(row, end - row).to_numpy(zero_copy_only=False)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(values.view(np.int64)), pa.array(np.repeat(docs, np.diff(ends)))], ["value", "doc"])
+
+
+def _owners(rows: DataFrame) -> DataFrame:
+    """The shortest document of every ``value`` that several documents have."""
+    return (rows.groupBy("value").agg(F.min("doc").alias("other"), F.max("doc").alias("most"))
+            .where("other < most").select("value", "other"))
+
+
 def shared_runs(found: np.ndarray, span: int, percent: int) -> list[tuple[int, int]]:
     """Runs of places where at least ``percent`` of every ``span`` in a row are found.
 
@@ -122,8 +172,9 @@ def repeated_passages(documents: DataFrame, min_words: int = 50, percent: int =
     returned passages leaves one copy.  Documents with null, empty or shorter texts
     have no passages.  Repeats inside one document don't count.
 
-    Each repeated window hash is linked to the shortest document that has it and not
-    to all others, so a passage that many documents share costs one row for each.
+    Each repeated window hash or digest is linked to the shortest document that has it and
+    not to all others, so a passage that many documents share costs one row for each.
+    Passages that agree word for word are always found; edited ones nearly always.
     """
     spark = documents.sparkSession
     stages = Stages(spark, "passages")
@@ -136,12 +187,15 @@ def repeated_passages(documents: DataFrame, min_words: int = 50, percent: int =
                  F.xxhash64("doc_id").bitwiseAND(F.lit((1 << TIE_BITS) - 1)))))
     windows = (texts.select("doc", "text")
                .mapInArrow(lambda b: _windows(b, span), "value long, doc long, salt int, low int, high int"))
-    owners = (windows.groupBy("value").agg(F.min("doc").alias("other"), F.max("doc").alias("most"))
-              .where("other < most").select("value", "other"))
+    shared = stages.keep(windows.join(_owners(windows), "value").select("doc", "other", "salt", "low", "high"), "shared")
+    places = F.collect_list(F.struct("salt", "low", "high")).alias("windows")
+    runs = stages.keep(
+        texts.join(shared.groupBy("doc").agg(places), "doc").select("doc", "text", "windows")
+        .mapInArrow(lambda b: _runs(b, span, percent), "value long, doc long"), "runs")
     pairs = stages.keep(
-        windows.join(owners, "value").where("doc <> other")
-        .groupBy("doc", "other").agg(F.collect_list(F.struct("salt", "low", "high")).alias("windows"))
-        .mapInArrow(lambda b: _overlapping(b, span), "doc long, other long"), "pairs")
+        shared.where("doc <> other").groupBy("doc", "other").agg(places)
+        .mapInArrow(lambda b: _overlapping(b, span), "doc long, other long")
+        .union(runs.join(_owners(runs), "value").where("doc <> other").select("doc", "other")).distinct(), "pairs")
     others = texts.select(F.col("doc").alias("other"), F.col("doc_id").alias("other_doc_id"), F.col("text").alias("other_text"))
     return (pairs.join(others, "other").join(texts, "doc").select("doc_id", "other_doc_id", "text", "other_text")
             .mapInArrow(lambda b: _compare(b, span, percent),
