@@ -22,6 +22,15 @@ def test_article_without_its_surroundings(spark):
     assert got == {0: "Fish & chips\n\nOne two three\n\nFour five\n\nSix", 1: "", 2: "", 3: "plain < text &am"}
 
 
+def test_wrappers_named_after_their_surroundings_stay(spark):
+    pages = ["<div class='content-sidebar-wrap'><main class='has-sidebar'><article class='post comments-open'>"
+             "<header class='entry-header'><h1>Title</h1></header><p>Some text</p><div class='ad'>Buy</div></article></main></div>",
+             "<div class='content-sidebar-wrap'><p>Some text without an article</p><div class='sidebar'>Links</div></div><p>End</p>",
+             "<p>Short</p><div id='comments'><p>A much longer text of somebody else</p></div>"]
+    got = texts_of(spark, [(f"http://a.example/{k}", page) for k, page in enumerate(pages)])
+    assert got == {0: "Title\n\nSome text", 1: "Some text without an article\n\nEnd", 2: "Short"}
+
+
 def test_recurring_subtrees_of_one_host_go(spark):
     def page(k):
         return f"<body><div class='c7'><span>Try our app</span></div><div><p>Story {k} of the day</p></div></body>"

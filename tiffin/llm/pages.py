@@ -4,6 +4,10 @@ Every element subtree gets a hash of its markup and text.  Subtrees that recur o
 pages of one host belong to the site's template and are deleted, as are elements whose
 tag or class says that they hold no article text.  Paragraphs and headings inside an
 article are never part of a template: copies of an article on one host keep their text.
+
+Classes also name what an element only stands around or beside, as in ``has-sidebar``.  So
+no element is deleted by its class that is or contains an article, and none with a mixed
+name that holds most of the page's text.
 """
 
 from __future__ import annotations
@@ -41,29 +45,57 @@ _WORD = re.compile(r"[a-z]+|[A-Z][a-z]*|\d+")
 
 
 class _Element:
-    __slots__ = ("tag", "dropped", "main", "article", "digest", "first")
+    __slots__ = ("tag", "dropped", "gone", "main", "article", "digest", "first", "named", "wraps", "size")
 
-    def __init__(self, tag: str, dropped: bool, main: bool, first: int):
+    def __init__(self, tag: str, dropped: bool, gone: bool, main: bool, first: int, named: tuple[int, bool] | None = None):
         self.tag, self.dropped, self.main, self.first = tag, dropped, main, first
+        # Whether a tag, not only a class, says that there is no article text.
+        self.gone = gone
+        # Number of the element if its class drops it, and whether the class says nothing else.
+        self.named = named
+        self.wraps, self.size = tag in ("article", "main") and not gone, 0
         self.digest = xxhash.xxh64(tag)
         # Whether it is the page itself or holds prose of the marked article.
         self.article = tag in ("html", "body", "article", "main") or (main and tag in PROSE)
 
 
+def _dropped_by_name(attrs: list[tuple[str, str | None]], main: bool) -> tuple[bool, bool]:
+    """Whether a class, id or role has a dropped word, and whether one has no other words."""
+    dropped = only = False
+    for name, value in attrs:
+        if value and name in ("class", "id", "role"):
+            for part in value.split():
+                words = {w.lower() for w in _WORD.findall(part)}
+                # The header of an article holds its title.
+                found = words & DROPPED_WORDS - {"header"} if main else words & DROPPED_WORDS
+                dropped |= bool(found)
+                only |= bool(found) and found == words
+    return dropped, only
+
+
 class PageReader(HTMLParser):
-    """Reads one page into text blocks and the elements that may be template."""
+    """Reads one page into text blocks and the elements that may be template.
 
-    def __init__(self, page: str):
+    ``wrappers`` are numbers of elements that stay whatever their class says;
+    ``found_wrappers`` are those that this reader dropped and should not have.
+    """
+
+    def __init__(self, page: str, wrappers: frozenset[int] = frozenset()):
         super().__init__(convert_charrefs=True)
+        self._wrappers, self._count = wrappers, 0
+        self._named: list[tuple[int, bool, bool, int]] = []
         self.blocks: list[tuple[str, bool]] = []
         self.elements: list[tuple[int, int, int]] = []
         self._text: list[str] = []
-        self._open = [_Element("", False, False, 0)]
+        self._open = [_Element("", False, False, False, 0)]
         self.feed(page)
         self.close()
         while len(self._open) > 1:
             self._pop()
         self._end_block()
+        total = self._open[0].size
+        self.found_wrappers = frozenset(
+            number for number, only, wraps, size in self._named if wraps or (not only and 2 * size > total))
 
     def _end_block(self) -> None:
         text = " ".join("".join(self._text).split())
@@ -79,6 +111,10 @@ class PageReader(HTMLParser):
         outer = self._open[-1]
         outer.digest.update(element.digest.digest())
         outer.article |= element.article
+        outer.wraps |= element.wraps
+        outer.size += element.size
+        if element.named:
+            self._named.append((*element.named, element.wraps, element.size))
         if len(self.blocks) > element.first and element.tag in BLOCKS and not element.article:
             self.elements.append((element.digest.intdigest() - (1 << 63), element.first, len(self.blocks)))
 
@@ -101,12 +137,14 @@ class PageReader(HTMLParser):
             self._end_block()
         outer = self._open[-1]
         main = outer.main or tag in ("article", "main")
-        dropped = outer.dropped or tag in DROPPED_TAGS or (tag == "header" and not outer.main)
-        if not dropped and tag not in ("html", "body"):
-            for name, value in attrs:
-                if value and name in ("class", "id", "role"):
-                    dropped |= not DROPPED_WORDS.isdisjoint(w.lower() for w in _WORD.findall(value))
-        self._open.append(_Element(tag, dropped, main, len(self.blocks)))
+        gone = outer.gone or tag in DROPPED_TAGS or (tag == "header" and not outer.main)
+        dropped, named = outer.dropped or gone, None
+        self._count += 1
+        if attrs and not gone and tag not in ("html", "body") and self._count not in self._wrappers:
+            by_name, only = _dropped_by_name(attrs, outer.main)
+            if by_name:
+                dropped, named = True, (self._count, only)
+        self._open.append(_Element(tag, dropped, gone, main, len(self.blocks), named))
 
     def handle_endtag(self, tag: str) -> None:
         for k in range(len(self._open) - 1, 0, -1):
@@ -117,6 +155,8 @@ class PageReader(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         element = self._open[-1]
+        if not element.gone:
+            element.size += len(data.strip())
         if not element.dropped:
             self._text.append(data)
             element.digest.update(data.encode("utf-8", "surrogatepass"))
@@ -131,6 +171,12 @@ class PageReader(HTMLParser):
         return "\n\n".join(text for k, (text, main) in enumerate(self.blocks) if k not in gone and main >= marked)
 
 
+def read_page(page: str | None) -> PageReader:
+    """Read a page, and once more if a class had dropped what wraps its text."""
+    reader = PageReader(page or "")
+    return PageReader(page or "", reader.found_wrappers) if reader.found_wrappers else reader
+
+
 def extract_pages(pages: DataFrame) -> DataFrame:
     """Main ``text`` of every page, with ``page_id`` and ``url``.
 
@@ -144,12 +190,12 @@ def extract_pages(pages: DataFrame) -> DataFrame:
 
     @F.arrow_udf("array<long>")
     def subtrees(pages: pa.Array) -> pa.Array:
-        return pa.array([sorted({e[0] for e in PageReader(page or "").elements}) for page in pages.to_pylist()],
+        return pa.array([sorted({e[0] for e in read_page(page).elements}) for page in pages.to_pylist()],
                         pa.list_(pa.int64()))
 
     @F.arrow_udf("string")
     def main_text(pages: pa.Array, templates: pa.Array) -> pa.Array:
-        return pa.array([PageReader(page or "").text(set(template or ()))
+        return pa.array([read_page(page).text(set(template or ()))
                          for page, template in zip(pages.to_pylist(), templates.to_pylist())], pa.string())
 
     pages = pages.select("page_id", "url", F.col("html").cast("string").alias("html"))
