@@ -45,6 +45,13 @@ def test_copied_articles_keep_their_text(spark):
     assert set(texts_of(spark, [("https://one.example/", page)] * 20).values()) == {"Same\n\nText on every page"}
 
 
+def test_copied_pages_without_an_article_keep_their_text(spark):
+    copy = "<body><div><h1>Same</h1><p>Text of a copied page</p></div></body>"
+    rows = [("https://one.example/", copy)] * 20 + [(f"https://one.example/{k}", f"<p>Page {k}</p>") for k in range(20)]
+    got = texts_of(spark, rows)
+    assert {got[k] for k in range(20)} == {"Same\n\nText of a copied page"}
+
+
 def table(spark, rows, labels):
     data = [(k, None if r is None else [float(x) for x in r], label, 1) for k, (r, label) in enumerate(zip(rows, labels))]
     return spark.createDataFrame(data, "vec_id long, embedding array<float>, label int, id long")

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tiffin.llm.stages import Stages
 from tiffin.sources.tables import read_table
 
-# A subtree is template where it stands on so many pages of a host and on this share of them.
+# A subtree is template where it stands on so many different pages of a host and on this share of them.
 TEMPLATE_PAGES = 10
 TEMPLATE_SHARE = 0.05
 
@@ -161,6 +161,10 @@ class PageReader(HTMLParser):
             self._text.append(data)
             element.digest.update(data.encode("utf-8", "surrogatepass"))
 
+    def content(self) -> int:
+        """A digest of the page's text, equal for copies of a page."""
+        return xxhash.xxh64_intdigest("\n".join(text for text, _ in self.blocks).encode("utf-8", "surrogatepass")) - (1 << 63)
+
     def text(self, template: set[int]) -> str:
         """The blocks outside template elements; only the article's, if the page marks one."""
         gone = set()
@@ -183,15 +187,17 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     ``pages`` needs ``page_id``, ``url`` and ``html``.  Character references are
     decoded, white space inside a block becomes one space and blocks are joined by an
     empty line.  Null or empty html gives an empty text; pages without a host share one
-    template count.  Template subtrees are counted once per page, after partial sums on
-    every executor, and only pages that contain one receive their list.
+    template count.  Template subtrees are counted once per page text, so copies of one
+    page are no template, and only pages that contain one receive their list.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^(?:\w+:)?//([^/?#:]+)", 1)), F.lit(""))
 
-    @F.arrow_udf("array<long>")
+    @F.arrow_udf("array<struct<content:long,subtree:long>>")
     def subtrees(pages: pa.Array) -> pa.Array:
-        return pa.array([sorted({e[0] for e in read_page(page).elements}) for page in pages.to_pylist()],
-                        pa.list_(pa.int64()))
+        # The page's own digest stands among them, so that pages without subtrees count too.
+        lists = [[{"content": own, "subtree": digest} for digest in {own, *(e[0] for e in reader.elements)}]
+                 for reader in map(read_page, pages.to_pylist()) for own in [reader.content()]]
+        return pa.array(lists, pa.list_(pa.struct([("content", pa.int64()), ("subtree", pa.int64())])))
 
     @F.arrow_udf("string")
     def main_text(pages: pa.Array, templates: pa.Array) -> pa.Array:
@@ -201,9 +207,11 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     pages = pages.select("page_id", "url", F.col("html").cast("string").alias("html"))
     html = F.col("html")
     found = Stages(pages.sparkSession, "pages").keep(
-        pages.select("page_id", host.alias("host"), F.explode(subtrees(html)).alias("subtree")), "subtrees")
-    sizes = pages.groupBy(host.alias("host")).agg(F.count("*").alias("n_pages"))
-    template = (found.groupBy("host", "subtree").agg(F.count("*").alias("n")).where(F.col("n") >= TEMPLATE_PAGES)
+        pages.select("page_id", host.alias("host"), F.inline(subtrees(html))), "subtrees")
+    texts = found.select("host", "subtree", "content").distinct()
+    sizes = texts.where("subtree = content").groupBy("host").agg(F.count("*").alias("n_pages"))
+    template = (texts.where("subtree <> content").groupBy("host", "subtree").agg(F.count("*").alias("n"))
+                .where(F.col("n") >= TEMPLATE_PAGES)
                 .join(sizes, "host").where(F.col("n") >= TEMPLATE_SHARE * F.col("n_pages")).select("host", "subtree"))
     lists = (found.join(template, ["host", "subtree"]).groupBy(F.col("page_id").alias("_page"))
              .agg(F.collect_set("subtree").alias("_template")))
