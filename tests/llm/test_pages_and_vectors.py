@@ -52,6 +52,12 @@ def test_copied_pages_without_an_article_keep_their_text(spark):
     assert {got[k] for k in range(20)} == {"Same\n\nText of a copied page"}
 
 
+def test_a_section_of_a_large_host_has_its_own_template(spark):
+    rows = [(f"https://one.example/{k}", f"<div>{'<p>Section menu</p>' if k < 120 else ''}<p>Page {k}</p></div>") for k in range(3000)]
+    got = texts_of(spark, rows)
+    assert all(got[k] == f"Page {k}" for k in range(3000))
+
+
 def table(spark, rows, labels):
     data = [(k, None if r is None else [float(x) for x in r], label, 1) for k, (r, label) in enumerate(zip(rows, labels))]
     return spark.createDataFrame(data, "vec_id long, embedding array<float>, label int, id long")

@@ -27,6 +27,8 @@ from tiffin.sources.tables import read_table
 # A subtree is template where it stands on so many different pages of a host and on this share of them.
 TEMPLATE_PAGES = 10
 TEMPLATE_SHARE = 0.05
+# On so many it is template whatever the share: a large host has templates for single sections.
+SURE_PAGES = 100
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre li dt dd td th figcaption".split())
@@ -212,7 +214,7 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     sizes = texts.where("subtree = content").groupBy("host").agg(F.count("*").alias("n_pages"))
     template = (texts.where("subtree <> content").groupBy("host", "subtree").agg(F.count("*").alias("n"))
                 .where(F.col("n") >= TEMPLATE_PAGES)
-                .join(sizes, "host").where(F.col("n") >= TEMPLATE_SHARE * F.col("n_pages")).select("host", "subtree"))
+                .join(sizes, "host").where(F.col("n") >= F.least(F.lit(SURE_PAGES), TEMPLATE_SHARE * F.col("n_pages"))).select("host", "subtree"))
     lists = (found.join(template, ["host", "subtree"]).groupBy(F.col("page_id").alias("_page"))
              .agg(F.collect_set("subtree").alias("_template")))
     return (pages.join(lists, F.col("page_id") == F.col("_page"), "left")
