@@ -213,7 +213,19 @@ def test_licences_in_any_spelling(spark):
              "Licenced under the Apache Licence -- version 2.0", "All about the license of a pub.", None, "",
              f"{full}\n\nAnd more."]
     got = {(r.doc_id, r.licence, r.scope) for r in licences.find_licences(docs(spark, texts), licences.known_licences(spark)).collect()}
-    assert got == {(0, "MIT", "document"), (1, "MIT", "notice"), (2, "Apache-2.0", "document")}
+    assert got == {(0, "MIT", "document"), (1, "MIT", "notice"), (2, "Apache-2.0", "document"), (6, "MIT", "notice")}
+
+
+def test_full_licence_texts(spark):
+    known = {}
+    for name, text in licences.standard_texts():
+        known[name] = max(known.get(name, ""), text, key=len)
+    names = sorted(known)
+    assert {"Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "MPL-2.0", "BSD-2-Clause", "BSD-3-Clause"} <= set(names)
+    texts = [known[name] for name in names] + [f"Before.\n\n{known[name]}\n\nAfter." for name in names]
+    got = {(r.doc_id, r.licence, r.scope) for r in licences.find_licences(docs(spark, texts), licences.known_licences(spark)).collect()}
+    assert {(k, name, "document") for k, name in enumerate(names)} <= got
+    assert {(k + len(names), name, "notice") for k, name in enumerate(names) if "\n\n" in known[name]} <= got
 
 
 def test_empty_tables_and_odd_texts(spark, sf):

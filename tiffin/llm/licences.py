@@ -3,16 +3,19 @@
 A text is brought to a canonical form (lower case, one spelling, no copyright lines,
 words only) and its digest is looked up among those of known licences.  The lookup is
 a hash join of entire texts: the whole document, and each of its paragraphs and lines.
+Known texts of several paragraphs are also searched inside longer documents.
 """
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.sources.tables import read_table
 
-# Licence texts and standard notices, by SPDX identifier.
+# Short licence texts and standard notices, by SPDX identifier; the long texts are files in licence_texts.
 KNOWN_TEXTS = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
@@ -80,15 +83,34 @@ def canonical(text: Column) -> Column:
     return F.trim(text)
 
 
+def standard_texts() -> list[tuple[str, str]]:
+    """All known texts, the long ones also without what copies often leave out."""
+    texts = list(KNOWN_TEXTS)
+    for name, text in KNOWN_TEXTS:
+        if text.startswith("MIT License\n"):
+            body = text.removeprefix("MIT License\n")
+            texts += [(name, body), (name, f"The MIT License (MIT)\n{body}")]
+    for file in files("tiffin.llm").joinpath("licence_texts").iterdir():
+        name, text = file.name.removesuffix(".txt").removesuffix(".regents"), file.read_text("utf-8")
+        texts.append((name, text))
+        start, end = text.find("TERMS AND CONDITIONS"), text.find("END OF TERMS AND CONDITIONS")
+        if 0 <= start < end:
+            # Preambles differ in addresses; the appendix on how to apply the licence is optional.
+            texts += [(name, text[:end] + "END OF TERMS AND CONDITIONS"), (name, text[start:end])]
+    return texts
+
+
 def known_licences(spark: SparkSession, texts: list[tuple[str, str]] | None = None) -> DataFrame:
-    """``licence`` and canonical ``digest`` of known texts."""
-    rows = spark.createDataFrame(texts or KNOWN_TEXTS, "licence string, text string")
-    return (rows.select(F.sha2(canonical(F.col("text")), 256).alias("digest"), "licence")
-            .groupBy("digest").agg(F.min("licence").alias("licence")))
+    """``licence``, canonical ``digest`` and, for several paragraphs, canonical ``words`` of known texts."""
+    rows = spark.createDataFrame(texts or standard_texts(), "licence string, text string")
+    words = canonical(F.col("text"))
+    return (rows.select(F.sha2(words, 256).alias("digest"), "licence",
+                        F.when(F.trim("text").rlike(r"\n\s*\n|\n\s*\d\. "), words).alias("words"))
+            .groupBy("digest").agg(F.min("licence").alias("licence"), F.min("words").alias("words")))
 
 
 def find_licences(documents: DataFrame, known: DataFrame) -> DataFrame:
-    """Licences that documents consist of or quote as a whole paragraph or line.
+    """Licences that documents consist of or quote in full, as a line, a paragraph or several.
 
     Returns one row per document and licence found: ``doc_id``, ``licence``, ``scope``
     (``document`` if the entire text is that licence, else ``notice``) and
@@ -98,16 +120,25 @@ def find_licences(documents: DataFrame, known: DataFrame) -> DataFrame:
     """
     texts = documents.select("doc_id", F.col("text").cast("string").alias("text"))
     whole = texts.select("doc_id", F.lit(True).alias("whole"), "text")
-    parts = (texts.where(F.lower("text").rlike(r"licen[cs]e|permission|\bcc0\b"))
-             .select("doc_id", F.lit(False).alias("whole"),
-                     F.explode(F.array_union(F.split("text", r"\n"), F.split("text", r"\n\s*\n"))).alias("text")))
-    canonical_text = canonical(F.col("text"))
-    return (whole.union(parts).where("text is not null")
-            .select("doc_id", "whole", F.sha2(canonical_text, 256).alias("digest"))
-            .join(known, "digest")
-            .groupBy("doc_id", "licence")
-            .agg(F.when(F.max("whole"), "document").otherwise("notice").alias("scope"),
-                 F.count("*").alias("n_matches")))
+    likely = texts.where(F.lower("text").rlike(r"licen[cs]e|permission|redistribution|\bcc0\b"))
+    parts = likely.select("doc_id", F.lit(False).alias("whole"),
+                          F.explode(F.array_union(F.split("text", r"\n"), F.split("text", r"\n\s*\n"))).alias("text"))
+    short = (whole.union(parts).where("text is not null")
+             .select("doc_id", "whole", F.sha2(canonical(F.col("text")), 256).alias("digest"))
+             .join(known.select("digest", "licence"), "digest")
+             .select("doc_id", "licence", "whole", F.lit(1).alias("part"), F.lit(0).alias("run")))
+    # Words stand between single spaces, so a text is found however its paragraphs are cut.
+    long = known.where("words is not null").select("licence", F.concat(F.lit(" "), "words", F.lit(" ")).alias("words"))
+    shortest = min((r.size for r in long.select(F.length("words").alias("size")).collect()), default=0)
+    inside = (likely.where(F.length("text") >= shortest // 2)
+              .select("doc_id", F.concat(F.lit(" "), canonical(F.col("text")), F.lit(" ")).alias("text"))
+              .join(F.broadcast(long), F.contains("text", "words"))
+              .select("doc_id", "licence", F.lit(False).alias("whole"), F.lit(0).alias("part"),
+                      (F.size(F.split("text", F.concat(F.lit(r"\Q"), "words", F.lit(r"\E")))) - 1).alias("run")))
+    whole_text = F.max("whole")
+    return (short.union(inside).groupBy("doc_id", "licence")
+            .agg(F.when(whole_text, "document").otherwise("notice").alias("scope"),
+                 (F.sum("part") + F.when(whole_text, 0).otherwise(F.max("run"))).alias("n_matches")))
 
 
 def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
