@@ -94,6 +94,13 @@ def test_neighbours_equal_brute_force(spark):
     assert [r.vec_id for r in sorted(got, key=lambda r: r.rank) if r.query_id == 0] == [300, 301, 302, 303, 304]
 
 
+def test_queries_in_small_lists_have_all_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "fit_lists", lambda *_: neighbours.Lists(np.eye(4), 1))
+    rows = [np.eye(4)[int(k > 1)] + np.random.default_rng(k).normal(0, 0.05, 4) for k in range(30)]
+    got = neighbours.nearest_neighbours(table(spark, rows, [1] * 30), neighbours.F.lit(True))
+    assert {r["count"] for r in got.groupBy("query_id").count().collect()} == {5}
+
+
 def test_vector_duplicates_equal_all_pairs(spark):
     rows, good = odd_vectors()
     labels = [None if k % 31 == 30 else k % 2 for k in range(len(rows))]

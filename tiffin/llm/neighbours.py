@@ -42,6 +42,12 @@ class Lists:
     def nearest(self, vectors: np.ndarray, count: int) -> np.ndarray:
         return np.argsort(-(unit(vectors) @ self.centroids.T), axis=1, kind="stable")[:, :count]
 
+    def scanned(self, vectors: np.ndarray, sizes: np.ndarray, least: int) -> list[np.ndarray]:
+        """The lists that each query scans: ``probes``, and more until they hold ``least`` vectors."""
+        order = self.nearest(vectors, len(self.centroids))
+        needed = (np.cumsum(sizes[order], axis=1) < least).sum(1) + 1
+        return [row[:max(self.probes, n)] for row, n in zip(order, needed)]
+
 
 def fit_lists(sample: np.ndarray, total: int, k: int) -> Lists:
     """Spherical k-means, then the number of lists that holds enough true neighbours."""
@@ -125,23 +131,32 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5) -> Data
         return empty
     lists = spark.sparkContext.broadcast(fit_lists(np.stack(sample.to_numpy()), total, k))
 
-    def nearest(count: str):
-        @F.arrow_udf("array<int>")
-        def find(rows: pa.Array) -> pa.Array:
-            near = lists.value.nearest(rows.flatten().to_numpy().reshape(len(rows), -1), getattr(lists.value, count, 1))
-            return pa.array(near.astype(np.int32).tolist(), pa.list_(pa.int32()))
-        return find("embedding")
+    def rows_of(vectors: pa.Array) -> np.ndarray:
+        return vectors.flatten().to_numpy().reshape(len(vectors), -1)
+
+    @F.arrow_udf("int")
+    def home(vectors: pa.Array) -> pa.Array:
+        return pa.array(lists.value.nearest(rows_of(vectors), 1)[:, 0].astype(np.int32))
 
     def blocks(rows: DataFrame, size: int, name: str) -> DataFrame:
         counts = rows.groupBy("list").agg(F.count("*").alias("n"))
         return (rows.join(counts, "list").groupBy("list", part_of("id", F.col("n"), size).alias("part"))
                 .agg(F.collect_list(F.struct("id", "embedding")).alias(name)).drop("part"))
 
-    placed = stages.keep(classes.select("id", "embedding", nearest("one")[0].alias("list")), "lists")
+    placed = stages.keep(classes.select("id", "embedding", home("embedding").alias("list")), "lists")
+    sizes = np.zeros(len(lists.value.centroids), np.int64)
+    for row in placed.groupBy("list").count().collect():
+        sizes[row["list"]] = row["count"]
+
+    @F.arrow_udf("array<int>")
+    def scanned(vectors: pa.Array) -> pa.Array:
+        found = lists.value.scanned(rows_of(vectors), sizes, k + 1)
+        return pa.array([row.astype(np.int32) for row in found], pa.list_(pa.int32()))
+
     asked = stages.keep(good.where(is_query).select(F.col("vec_id").alias("query_id"), "embedding")
                         .join(classes.select("id", "embedding"), "embedding").select("query_id", "id"), "asked")
     queries = stages.keep(classes.join(asked.select("id").distinct(), "id")
-                          .select("id", "embedding", F.explode(nearest("probes")).alias("list")), "queries")
+                          .select("id", "embedding", F.explode(scanned("embedding")).alias("list")), "queries")
     found = (blocks(queries, QUERIES_PER_BLOCK, "queries").join(blocks(placed, VECTORS_PER_BLOCK, "vectors"), "list")
              .select("queries", "vectors").mapInArrow(lambda b: _scan(b, k + 1), "query long, id long, score double"))
     best = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "id"))
