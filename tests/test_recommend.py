@@ -13,7 +13,8 @@ from tests.conftest import duck, rows, sql_rows
 from tiffin.operators import recommend as rec
 from tiffin.operators import training as tr
 from tiffin.plans import recommend as RC
-from tiffin.plans.topic import split_ratings
+from tiffin.plans.topic import decode_order_messages, split_ratings
+from tiffin.sources.sinks import read_table_version
 
 
 def _brute_top(d, version, k, by_user=True):
@@ -122,3 +123,54 @@ def test_large_ids_fail_clearly(spark):
 def test_newest_model_matches_sql(spark, odd):
     con = duck(odd, ["user_factors", "restaurant_factors"])
     assert rows(RC.newest_complete_model(spark, odd)) == sql_rows(con, RC.NEWEST_COMPLETE_MODEL_SQL)
+
+
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_backtest_against_plain_counts(spark, request, which):
+    tables = request.getfixturevalue(which)
+    orders = decode_order_messages(spark, tables).select("arrival_ts", "user_id", "restaurant_id", "score").toPandas()
+    got = {r.model_version: tuple(r)[1:] for r in RC.backtest_recommendations(spark, tables).collect()}
+    assert sorted(got) == [1717000000000, 1717300000000]
+    for version, found in got.items():
+        best = _brute_top(tables, version, 10)
+        later = orders[(orders.arrival_ts > pd.Timestamp(version, unit="ms")) & orders.user_id.isin(best)]
+        advised = later[[place in best[user] for user, place in zip(later.user_id, later.restaurant_id)]]
+        assert found[0] == len(later) and found[1] == pytest.approx(later.score.mean())
+        assert abs(found[2] - len(advised)) <= max(5, 0.01 * len(advised))
+        if found[2] == len(advised) > 0:
+            assert found[3] == pytest.approx(advised.score.mean())
+
+
+def test_new_users_get_the_favourites_of_their_city(spark, sf):
+    places = pd.read_parquet(f"{sf}/user_places.parquet")
+    known = set(map(str, _brute_top(sf, 1717300000000, 1)))
+    history = RC.read_history_orders(spark, sf).where("restaurant_id <> 0").toPandas()
+    best = {city: sorted(found.restaurant_id.value_counts().items(), key=lambda p: (-p[1], p[0]))[:10]
+            for city, found in history.groupby("city_name")}
+    expected = {u: ",".join(f"餐厅ID_{int(i)}" for i, _ in best[c]) for u, c in zip(places.user, places.city)
+                if u not in known and c in best}
+    assert expected and {r.user: r.recommendations for r in RC.recommend_to_new_users(spark, sf).collect()} == expected
+
+
+def test_refreshed_model_serves_better_restaurants(spark, sf, tmp_path):
+    got = RC.retrain_and_recommend(spark, sf, str(tmp_path / "models"), str(tmp_path / "reports")).toPandas()
+    ratings = split_ratings(spark, sf).toPandas()
+    history = RC.read_history_orders(spark, sf)
+    trained = ratings[ratings.split == "train"]
+    for side, column, prefix in (("user", "user_id", "餐厅ID_"), ("restaurant", "restaurant_id", "客户ID_")):
+        lists = got[got.side == side].set_index("id").recommendations.str.replace(prefix, "").str.split(",")
+        stored = {r[0] for r in history.select(column).distinct().collect()}
+        assert set(lists.index) == stored & set(trained[column])
+        assert all(len(set(ids)) == 10 for ids in lists)
+        other = "restaurant_id" if side == "user" else "user_id"
+        advised = [str(o) in lists.get(k, []) for k, o in zip(ratings[column], ratings[other])]
+        assert ratings[advised].rating.mean() > ratings.rating.mean()
+    per_order = read_table_version(spark, str(tmp_path / "reports"), "Batch_recommendations_for_user")
+    assert per_order.select("user_id").distinct().count() == (got.side == "user").sum()
+
+
+def test_failed_gate_replaces_nothing(spark, sf, tmp_path, monkeypatch):
+    monkeypatch.setattr(tr, "passes_gate", lambda evaluation: False)
+    with pytest.raises(RuntimeError, match="failed the gate"):
+        RC.retrain_and_recommend(spark, sf, str(tmp_path / "models"), str(tmp_path / "reports"))
+    assert not list(tmp_path.iterdir())

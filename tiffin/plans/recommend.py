@@ -8,6 +8,7 @@ versions in the same layout under its own model root.
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,11 +17,12 @@ from tiffin.functions.lists import CUSTOMER_PREFIX, RESTAURANT_PREFIX, prefixed_
 from tiffin.functions.ratings import score_rating
 from tiffin.operators import recommend as rec
 from tiffin.operators import training as tr
+from tiffin.operators.rankings import top_by_count
 from tiffin.operators.replicate import repeat_rows
 from tiffin.plans.reports import read_history_orders
 from tiffin.plans.topic import decode_order_messages, order_ratings
 from tiffin.schemas import RECORD_KEY
-from tiffin.session import scratch_dir
+from tiffin.session import scratch_dir, shared_dir
 from tiffin.sources import orders as order_io
 from tiffin.sources.sinks import replace_table
 from tiffin.sources.tables import read_table
@@ -142,8 +144,12 @@ def batch_recommendations(spark: SparkSession, tables_dir: str, out_dir: str | N
     the two reports as (side, id, recommendations).
     """
     out_dir = out_dir or scratch_dir(spark, "batch_recommendations")
-    model = served_model(spark, tables_dir, version)
-    orders = read_history_orders(spark, tables_dir).select("user_id", "restaurant_id").checkpoint()
+    return store_reports(served_model(spark, tables_dir, version), read_history_orders(spark, tables_dir), out_dir, k)
+
+
+def store_reports(model: Model, history: DataFrame, out_dir: str, k: int = 10) -> DataFrame:
+    """Build both reports with one model, replace the per-order tables and return the reports' union."""
+    orders = history.select("user_id", "restaurant_id").checkpoint()
     users = _user_report(model, orders, k).checkpoint()
     restaurants = _restaurant_report(model, orders, k).checkpoint()
     replace_table(_per_order(users, orders, "user_id"), out_dir, "Batch_recommendations_for_user")
@@ -156,6 +162,21 @@ def batch_recommendations(spark: SparkSession, tables_dir: str, out_dir: str | N
                                             "recommendations")))
 
 
+def recommend_to_new_users(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """For users the served model doesn't know, the k restaurants with the most orders in their city.
+
+    City names must agree exactly.  Users of a city without orders get no row.
+    """
+    known = served_model(spark, tables_dir).users.select(F.col("user_id").cast("string").alias("user"))
+    new = read_table(spark, tables_dir, "user_places").select("user", "city").join(known, "user", "left_anti")
+    orders = read_history_orders(spark, tables_dir).where("restaurant_id <> 0 and city_name is not null")
+    popular = top_by_count(orders, "restaurant_id", k, "orders", by=["city_name"], position="position")
+    lists = popular.groupBy(F.col("city_name").alias("city")).agg(
+        F.sort_array(F.collect_list(F.struct("position", "restaurant_id"))).alias("popular"))
+    return new.join(lists, "city").select("user", prefixed_id_list(
+        F.col("popular"), "restaurant_id", RESTAURANT_PREFIX).alias("recommendations"))
+
+
 # --- scoring saved models ------------------------------------------------------------
 
 def held_out_predictions(spark: SparkSession, tables_dir: str,
@@ -211,6 +232,40 @@ def model_gate(spark: SparkSession, tables_dir: str, gate: float = tr.RMSE_GATE)
         "model_version", n.alias("n"), "rmse", accepted.alias("accepted"))
 
 
+def _backtest(spark: SparkSession, orders: DataFrame, model: Model, k: int) -> DataFrame:
+    """One row: orders placed after the model was saved, all and recommended ones, with mean scores."""
+    saved = F.timestamp_millis(F.lit(model.version))
+    counts = (orders.where(F.col("arrival_ts") > saved)
+              .groupBy(F.col("user_id").try_cast("int").alias("user_id"), F.col("restaurant_id").try_cast("int").alias("restaurant_id"))
+              .agg(F.count("*").alias("n"), F.sum("score").alias("total"))
+              .join(model.users.select("user_id"), "user_id", "left_semi").checkpoint())
+    advised = model.restaurants_for(counts.select("user_id"), k).select(
+        "user_id", F.explode("recommendations.restaurant_id").alias("restaurant_id"), F.lit(True).alias("advised"))
+    found = counts.join(advised, ["user_id", "restaurant_id"], "left")
+    n, total = (F.when(F.col("advised"), F.col(c)) for c in ("n", "total"))
+    return found.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("orders"), (F.sum("total") / F.sum("n")).alias("avg_score"),
+        F.coalesce(F.sum(n), F.lit(0)).alias("recommended_orders"),
+        (F.sum(total) / F.sum(n)).alias("recommended_avg_score")).select(
+        F.lit(model.version).cast("bigint").alias("model_version"), "*")
+
+
+def backtest_recommendations(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Every complete saved model against the orders placed after it was saved.
+
+    If the mean score of orders at restaurants the model recommends is above that of all
+    orders by users it knows, its lists are worth following.
+    """
+    shared_dir(spark)
+    users, restaurants = (read_table(spark, tables_dir, name) for name in ("user_factors", "restaurant_factors"))
+    orders = decode_order_messages(spark, tables_dir).select("arrival_ts", "user_id", "restaurant_id", "score").checkpoint()
+    versions = [row[0] for row in rec.model_versions(users, restaurants).select("model_version").orderBy("model_version").collect()]
+    rows = [_backtest(spark, orders, Model(spark, users, restaurants, version), k) for version in versions]
+    if not rows:
+        raise rec.NoCompleteModel("no saved recommender model has both user and restaurant factors")
+    return reduce(DataFrame.unionByName, rows)
+
+
 # --- training ----------------------------------------------------------------------
 
 def training_ratings(spark: SparkSession, tables_dir: str, path: str, seed: int = 11) -> DataFrame:
@@ -276,6 +331,24 @@ def compare_recommender_presets(spark: SparkSession, tables_dir: str, seed: int
                                        "rmse double, mean_rmse double, n_test bigint")
 
 
+def retrain_and_recommend(spark: SparkSession, tables_dir: str, model_root: str | None = None,
+                          out_dir: str | None = None, seed: int = 11, k: int = 10) -> DataFrame:
+    """Refresh the recommender: train, save if it passes the gate, serve both reports from the saved copy.
+
+    A model that fails the gate ends the job before anything is saved or replaced, so
+    the reports of the last good model stay.
+    """
+    model_root = model_root or scratch_dir(spark, "refreshed_model")
+    trained = train_recommender_batch_preset(spark, tables_dir, model_root, seed).first()
+    if not trained["published"]:
+        raise RuntimeError(f"the new recommender failed the gate: error {trained['rmse']} on {trained['n_test']} "
+                           f"held-out ratings, at most {tr.RMSE_GATE} is allowed; the stored reports were left as they are")
+    model = Model(spark, spark.read.parquet(f"{model_root}/user_factors"),
+                  spark.read.parquet(f"{model_root}/restaurant_factors"), trained["model_version"])
+    return store_reports(model, read_history_orders(spark, tables_dir),
+                         out_dir or scratch_dir(spark, "batch_recommendations"), k)
+
+
 NEWEST_COMPLETE_MODEL_SQL = """
 WITH u AS (SELECT model_version, CAST(max(len(features)) AS INTEGER) AS rank, count(*) AS users
            FROM user_factors GROUP BY model_version),
