@@ -168,7 +168,8 @@ def test_only_whole_json_objects_decode(spark):
     """Made-up values around one valid order."""
     good = ('{"user_id": 7, "restaurant_id": "8", "order_id": 9.0, "score": 1e0, "ts": null}')
     values = [good, "\n " + good + " \t", good + " junk", good + good, good + "}", good + "]", good + ",{}]", "[" + good + "]",
-              good.replace("9.0", '"9.0000000000000000000001"'), good.replace('"8"', '"8\\n"'), good.replace("1e0", "5e-20")]
+              good.replace("9.0", '"9.0000000000000000000001"'), good.replace('"8"', '"8\\n"'), good.replace("1e0", "5e-20"),
+              good.replace('"', "'"), *(good.replace("null", word) for word in ("NaN", "+Infinity", "-INF"))]
     records = spark.createDataFrame([(0, k, None, v) for k, v in enumerate(values)], RECORD_SCHEMA)
     assert [r.msg_offset for r in order_io.decode_orders(records).collect()] == [0, 1]
     assert order_io.order_rejects(records).count() == len(values) - 2

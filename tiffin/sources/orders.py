@@ -17,6 +17,8 @@ from tiffin.functions.times import format_us_time, parse_us_time
 from tiffin.schemas import ORDER_FIELDS, ORDER_JSON_SCHEMA, RECORD_KEY
 
 _JSON_SPACE = " \t\r\n"
+# Spark would also take single quotes and words such as NaN and Infinity, which are not JSON.
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _ID_FIELDS = ["user_id", "restaurant_id", "order_id"]
 _TEXT_FIELDS = ["app_name", "city_name", "food_category", "order_time"]
 
@@ -32,7 +34,7 @@ def _with_json(df: DataFrame, keep: list[str]) -> DataFrame:
     parse into every predicate that checks a field.
     """
     array = F.concat(F.lit("["), F.col("value"), F.lit(",{}]"))
-    parsed = F.explode(F.array(F.from_json(array, ArrayType(ORDER_JSON_SCHEMA))))
+    parsed = F.explode(F.array(F.from_json(array, ArrayType(ORDER_JSON_SCHEMA), _STRICT_JSON)))
     return df.select(*keep, "value", parsed.alias("_j"))
 
 

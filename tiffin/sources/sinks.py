@@ -47,11 +47,18 @@ def replace_table(df: DataFrame, root: str, name: str, version: int | None = Non
     return path
 
 
-def read_table_version(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """The current version of a replaced table, which may be empty."""
+def read_table_version(spark: SparkSession, root: str, name: str, before: int | None = None, schema=None) -> DataFrame:
+    """The current version of a replaced table, which may be empty.
+
+    ``before`` leaves out that version and later ones.  With a ``schema``, a table
+    without such a version is an empty one.
+    """
     files, folder = _hadoop_path(spark, f"{root}/{name}/published")
-    newest = max(status.getPath().getName() for status in files.listStatus(folder))
-    return spark.read.parquet(f"{root}/{name}/data/{newest}")
+    labels = [status.getPath().getName() for status in files.listStatus(folder)] if schema is None or files.exists(folder) else []
+    labels = [label for label in labels if before is None or int(label.split("-")[0]) < before]
+    if not labels and schema is not None:
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(f"{root}/{name}/data/{max(labels)}")
 
 
 def append_batch(df: DataFrame, root: str, name: str, batch_id: int) -> None:
@@ -77,10 +84,22 @@ def read_window(spark: SparkSession, root: str, name: str, window_start) -> Data
             .where(F.col("window_start") == F.lit(window_start)).drop("hour", "batch_id"))
 
 
+def read_windows_since(spark: SparkSession, root: str, name: str, start, schema: str) -> DataFrame:
+    """Rows of a log of ``append_windows`` from the hour of ``start`` on."""
+    hour = int(start.timestamp() // 3600)
+    log = spark.read.schema(f"{schema}, hour bigint").option("basePath", f"{root}/{name}").parquet(f"{root}/{name}")
+    return log.where(F.col("hour") >= hour).drop("hour")
+
+
 def read_appended(spark: SparkSession, root: str, name: str, schema=None) -> DataFrame:
-    """All rows appended to ``name``, with their ``batch_id``."""
+    """All rows appended to ``name``, with their ``batch_id``.
+
+    With a ``schema``, a log that nothing was written to is an empty table.
+    """
     reader = spark.read
     if schema is not None:
+        if not path_exists(spark, f"{root}/{name}"):
+            return spark.createDataFrame([], schema)
         reader = reader.schema(schema)
     return reader.option("basePath", f"{root}/{name}").parquet(f"{root}/{name}").drop("hour")
 
