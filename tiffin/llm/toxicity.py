@@ -136,9 +136,15 @@ def held_out(doc_id: str = "doc_id") -> Column:
 
 
 def training_labels(spark: SparkSession, documents: DataFrame, tables_dir: str, label: str) -> DataFrame:
-    """Texts and one label column of the labelled documents outside the held-out fifth."""
-    labels = read_table(spark, tables_dir, "labels").select("doc_id", label).where(~held_out())
-    return documents.select("doc_id", "text").join(labels, "doc_id")
+    """Texts and one label column of the labelled documents that ``train_toxicity`` would choose.
+
+    None is in the held-out fifth.  They are chosen by their ids alone, so no text is
+    moved but those of the sample.
+    """
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", label).where(~held_out() & F.col(label).isin(0, 1))
+    chosen = (documents.select("doc_id").join(labels, "doc_id")
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS))
+    return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
