@@ -7,9 +7,8 @@ windows of at least ``ENOUGH`` functions overlap by a whole passage; their texts
 then compared.
 
 The shortest document with a hash need not hold the passage around it.  So places in shared
-windows that the comparison leaves unexplained are also looked up by what they say: by
-digests of whole passages, whose holders all have the same words, and of the runs that an
-edited copy keeps.
+windows are also looked up by what they say: by digests of long runs, whose holders have
+nearly the whole passage, and of the short runs that an edited copy keeps.
 """
 
 from __future__ import annotations
@@ -32,7 +31,7 @@ ENOUGH = 2
 # Bits of the hash that orders documents of the same size.
 TIE_BITS = 36
 # Of this many places in a row, digests are taken at the one with the smallest hash.
-THINNED = 4
+THINNED = 6
 
 
 def _windows(batches: Iterator[pa.RecordBatch], span: int) -> Iterator[pa.RecordBatch]:
@@ -70,36 +69,6 @@ def _overlapping(batches: Iterator[pa.RecordBatch], span: int) -> Iterator[pa.Re
         yield pa.RecordBatch.from_arrays([c.filter(pa.array(keep)) for c in batch.columns[:2]], ["doc", "other"])
 
 
-def _unexplained(batches: Iterator[pa.RecordBatch], span: int) -> Iterator[pa.RecordBatch]:
-    """Hashes of shared windows around passages for which no other document was found.
-
-    A passage is explained if it touches a found one, or if its document is itself the
-    shortest one for ENOUGH functions, so that all others are compared with it.
-    """
-    for batch in batches:
-        windows, found = batch.column(1), batch.column(2)
-        value, salt, low, high, own = (windows.flatten().field(i).to_numpy(zero_copy_only=False) for i in range(5))
-        first, last = (found.flatten().field(i).to_numpy(zero_copy_only=False) for i in range(2))
-        ends = np.cumsum(windows.value_lengths().to_numpy())
-        found_ends = np.cumsum(found.value_lengths().fill_null(0).to_numpy())
-        keep = np.zeros(len(value), bool)
-        for k, (end, found_end) in enumerate(zip(ends.tolist(), found_ends.tolist())):
-            part = slice(ends[k - 1] if k else 0, end)
-            hits = slice(found_ends[k - 1] if k else 0, found_end)
-            start, stop = low[part], high[part] - span + 2
-            cover = np.zeros((2, FUNCTIONS, int(stop.max()) + 1), np.int64)
-            for rows in (0, 1):
-                mine = own[part] | (rows == 0)
-                np.add.at(cover[rows], (salt[part][mine], start[mine]), 1)
-                np.add.at(cover[rows], (salt[part][mine], stop[mine]), -1)
-            shared, settled = (np.cumsum(cover, 2) > 0).sum(1) >= ENOUGH
-            for a, b in zip(first[hits].tolist(), last[hits].tolist()):
-                settled[max(0, a - span + 1):b + 1] = True
-            ahead = np.append(0, np.cumsum(shared & ~settled))
-            keep[part] = ahead[stop] > ahead[start]
-        yield pa.RecordBatch.from_arrays([pa.array(np.unique(value[keep]))], ["value"])
-
-
 def run_digests(hashes: np.ndarray, size: int) -> np.ndarray:
     """A digest of every ``size`` hashes in a row, in their order."""
     width = 1
@@ -203,11 +172,11 @@ def _compare(batches: Iterator[pa.RecordBatch], span: int, percent: int) -> Iter
                 for low, high in shared_runs(found, span, percent):
                     last = word + high + SHINGLE - 1
                     rows.append((k, chars[words.starts[word + low]] - base, chars[words.ends[last]] - base,
-                                 high - low + SHINGLE, low))
-        taken, *numbers = np.array(rows, np.int64).reshape(-1, 5).T
+                                 high - low + SHINGLE))
+        taken, *numbers = np.array(rows, np.int64).reshape(-1, 4).T
         yield pa.RecordBatch.from_arrays(
-            [*(batch.column(c).take(pa.array(taken)) for c in (4, 0, 1)), *map(pa.array, numbers)],
-            ["doc", "doc_id", "other_doc_id", "start", "end", "n_words", "low"])
+            [batch.column(0).take(pa.array(taken)), batch.column(1).take(pa.array(taken)), *map(pa.array, numbers)],
+            ["doc_id", "other_doc_id", "start", "end", "n_words"])
 
 
 def repeated_passages(documents: DataFrame, min_words: int = 50, percent: int = 80) -> DataFrame:
@@ -223,8 +192,8 @@ def repeated_passages(documents: DataFrame, min_words: int = 50, percent: int =
 
     Each repeated window hash or digest is linked to the shortest document that has it and
     not to all others, so a passage that many documents share costs one row for each.
-    A passage that only touches a returned one may be missing.  Others that agree word for
-    word are missed only if a still shorter document has nearly all of their words in a row.
+    A passage that agrees word for word is missed only if a still shorter document has
+    nearly all of its words in a row and no more; edited ones are nearly always found.
     """
     spark = documents.sparkSession
     stages = Stages(spark, "passages")
@@ -235,34 +204,22 @@ def repeated_passages(documents: DataFrame, min_words: int = 50, percent: int =
                               F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
              .withColumn("doc", F.shiftleft(size, TIE_BITS).bitwiseOR(
                  F.xxhash64("doc_id").bitwiseAND(F.lit((1 << TIE_BITS) - 1)))))
-    others = texts.select(F.col("doc").alias("other"), F.col("doc_id").alias("other_doc_id"), F.col("text").alias("other_text"))
-
-    def compared(pairs: DataFrame) -> DataFrame:
-        return (pairs.join(others, "other").join(texts, "doc").select("doc_id", "other_doc_id", "text", "other_text", "doc")
-                .mapInArrow(lambda b: _compare(b, span, percent),
-                            "doc long, doc_id long, other_doc_id long, start long, end long, n_words long, low long"))
-
     windows = (texts.select("doc", "text")
                .mapInArrow(lambda b: _windows(b, span), "value long, doc long, salt int, low int, high int"))
-    shared = stages.keep(windows.join(_owners(windows), "value").select("value", "doc", "other", "salt", "low", "high"), "shared")
+    shared = stages.keep(windows.join(_owners(windows), "value").select("doc", "other", "salt", "low", "high"), "shared")
     places = F.collect_list(F.struct("salt", "low", "high")).alias("windows")
-    pairs = stages.keep(shared.where("doc <> other").groupBy("doc", "other").agg(places)
-                        .mapInArrow(lambda b: _overlapping(b, span), "doc long, other long"), "pairs")
-    found = stages.keep(compared(pairs), "found")
-
-    own = F.collect_list(F.struct("value", "salt", "low", "high", (F.col("doc") == F.col("other")).alias("own")))
-    explained = found.groupBy("doc").agg(F.collect_list(F.struct(
-        "low", (F.col("low") + F.col("n_words") - SHINGLE).alias("high"))).alias("found"))
-    open_ = stages.keep(shared.groupBy("doc").agg(own.alias("windows")).join(explained, "doc", "left").select("doc", "windows", "found")
-                        .mapInArrow(lambda b: _unexplained(b, span), "value long").distinct(), "open")
     runs = stages.keep(
-        texts.join(shared.join(open_, "value").groupBy("doc").agg(places), "doc").select("doc", "text", "windows")
+        texts.join(shared.groupBy("doc").agg(places), "doc").select("doc", "text", "windows")
         .mapInArrow(lambda b: _runs(b, span, percent), "value long, doc long"), "runs")
-    stages.drop("shared", "open")
-    more = stages.keep(runs.join(_owners(runs), "value").where("doc <> other").select("doc", "other").distinct()
-                       .join(pairs, ["doc", "other"], "left_anti"), "more")
-    stages.drop("runs", "pairs")
-    return found.unionByName(compared(more)).drop("doc", "low")
+    pairs = stages.keep(
+        shared.where("doc <> other").groupBy("doc", "other").agg(places)
+        .mapInArrow(lambda b: _overlapping(b, span), "doc long, other long")
+        .union(runs.join(_owners(runs), "value").where("doc <> other").select("doc", "other")).distinct(), "pairs")
+    stages.drop("shared", "runs")
+    others = texts.select(F.col("doc").alias("other"), F.col("doc_id").alias("other_doc_id"), F.col("text").alias("other_text"))
+    return (pairs.join(others, "other").join(texts, "doc").select("doc_id", "other_doc_id", "text", "other_text")
+            .mapInArrow(lambda b: _compare(b, span, percent),
+                        "doc_id long, other_doc_id long, start long, end long, n_words long"))
 
 
 def cut_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
