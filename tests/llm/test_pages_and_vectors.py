@@ -115,6 +115,18 @@ def test_vector_duplicates_equal_all_pairs(spark):
     assert [(r.n_links, r.component_id, r.kept) for r in got[good:]] == [(0, k, True) for k in range(good, len(rows))]
 
 
+def test_vectors_of_two_lengths(spark):
+    """Three equal vectors of length 2 beside more of length 3."""
+    rows = [[1.0, 2.0]] * 3 + [[0.0, 1.0, 0.1 * k] for k in range(6)]
+    both = table(spark, rows, [1] * len(rows))
+    got = vector_duplicates.vector_duplicates(both).orderBy("vec_id").collect()
+    assert [(r.n_links, r.component_id) for r in got[:3]] == [(2, 0)] * 3
+    assert all(r.n_links < 6 and r.component_id >= 3 for r in got[3:])
+    near = neighbours.nearest_neighbours(both, neighbours.F.lit(True)).collect()
+    assert {(r.query_id, r.vec_id) for r in near if r.query_id < 3} == {(a, b) for a in range(3) for b in range(3) if a != b}
+    assert sum(r.query_id >= 3 for r in near) == 30 and all(r.vec_id >= 3 for r in near if r.query_id >= 3)
+
+
 def test_empty_tables(spark):
     none = table(spark, [], [])
     assert neighbours.nearest_neighbours(none, neighbours.F.lit(True)).count() == 0

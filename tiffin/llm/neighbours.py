@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tiffin.llm.stages import Stages
-from tiffin.llm.vectors import matrix, part_of, rotation, unit, usable_vectors
+from tiffin.llm.vectors import lengths_of, matrix, part_of, rotation, unit, usable_vectors
 from tiffin.sources.tables import read_table
 
 # Centroids and the number of lists to scan are fitted on at most this many vectors.
@@ -111,24 +112,29 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5) -> Data
     ``vectors`` needs unique long ``vec_id`` and ``embedding``.  Returns ``query_id``,
     ``rank`` (from 1), ``vec_id`` and ``score``; ties go to the smaller id, and fewer
     rows return where there are fewer candidates.  Null, zero and non-finite vectors
-    take no part.
+    take no part.  Vectors of each length are searched on their own.
+    """
+    good = usable_vectors(vectors.select(F.col("vec_id").cast("long").alias("vec_id"),
+                                         F.col("embedding").cast("array<double>").alias("embedding")))
+    found = [_nearest_of_one_length(good.where(F.size("embedding") == n), is_query, k) for n in lengths_of(good)]
+    empty = vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    return reduce(DataFrame.unionByName, found) if found else empty
+
+
+def _nearest_of_one_length(good: DataFrame, is_query: Column, k: int) -> DataFrame:
+    """Search usable vectors of one length.
 
     Equal vectors are searched as one, with their ``k + 1`` smallest ids, which is all
     that a result can show of them.  Large lists are cut into blocks.
     """
-    spark = vectors.sparkSession
+    spark = good.sparkSession
     stages = Stages(spark, "neighbours")
-    good = usable_vectors(vectors.select(F.col("vec_id").cast("long").alias("vec_id"),
-                                         F.col("embedding").cast("array<double>").alias("embedding")))
     first = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
     classes = stages.keep(good.withColumn("n", first).where(F.col("n") <= k + 1).groupBy("embedding")
                           .agg(F.sort_array(F.collect_list("vec_id")).alias("ids"))
                           .withColumn("id", F.col("ids")[0]), "classes")
     total = classes.count()
     sample = classes.orderBy(F.xxhash64("id")).limit(SAMPLE_ROWS).select("embedding").toPandas()["embedding"]
-    empty = spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    if total == 0:
-        return empty
     lists = spark.sparkContext.broadcast(fit_lists(np.stack(sample.to_numpy()), total, k))
 
     def rows_of(vectors: pa.Array) -> np.ndarray:

@@ -9,6 +9,7 @@ first dimensions; the union of the candidates is verified exactly.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tiffin.llm.components import connected_components
 from tiffin.llm.stages import Stages
-from tiffin.llm.vectors import matrix, part_of, rotation, unit, usable_vectors
+from tiffin.llm.vectors import lengths_of, matrix, part_of, rotation, unit, usable_vectors
 from tiffin.sources.tables import read_table
 
 BLOCK_DIMENSIONS = 8
@@ -117,7 +118,8 @@ def vector_duplicates(vectors: DataFrame, cosine: float = 0.98) -> DataFrame:
     ``vectors`` needs unique long ``vec_id``, ``embedding`` and ``label``.  Returns one
     row per vector: ``vec_id``, ``n_links`` (other vectors linked directly),
     ``component_id`` (smallest id reachable over links) and ``kept``.  Vectors that are
-    null, zero or not finite, or without a label, link with nothing.
+    null, zero or not finite, or without a label, link with nothing, nor do vectors of
+    different lengths.
 
     Equal vectors are compared once.  Each pair is counted in the first block that
     finds it, so no list of pairs is built: tasks return link counts and one
@@ -129,9 +131,11 @@ def vector_duplicates(vectors: DataFrame, cosine: float = 0.98) -> DataFrame:
     classes = stages.keep(
         usable_vectors(rows.where("label is not null")).groupBy("label", "embedding")
         .agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "classes")
-    posted = stages.keep(classes.mapInArrow(
-        lambda b: _cells(b, cosine),
-        "id long, label string, copies long, block int, cell long, home boolean, embedding array<double>"), "cells")
+    schema = "id long, label string, copies long, block int, cell long, home boolean, embedding array<double>"
+    # Cells of different lengths stay apart by their label.
+    named = classes.withColumn("label", F.concat_ws(" ", F.size("embedding"), "label"))
+    cells = [named.where(F.size("embedding") == n).mapInArrow(lambda b: _cells(b, cosine), schema) for n in lengths_of(classes)]
+    posted = stages.keep(reduce(DataFrame.union, cells, vectors.sparkSession.createDataFrame([], schema)), "cells")
     key = ["label", "block", "cell"]
 
     def parts(rows: DataFrame, name: str) -> DataFrame:

@@ -9,16 +9,14 @@ from pyspark.sql import functions as F
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
-    """Rows with an id whose embedding has a direction: not null, finite, not all zero.
-
-    Vectors of another length than most (ties: the longer) are left out as well,
-    since they cannot be compared.
-    """
+    """Rows with an id whose embedding has a direction: not null, finite, not all zero."""
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    good = vectors.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & finite & F.exists("embedding", lambda x: x != 0))
-    sizes = good.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), F.desc("size"))
-    most = sizes.first()
-    return good.where(F.size("embedding") == (most["size"] if most else 0))
+    return vectors.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & finite & F.exists("embedding", lambda x: x != 0))
+
+
+def lengths_of(vectors: DataFrame) -> list[int]:
+    """The different lengths of a table's vectors; only vectors of one length can be compared."""
+    return sorted(row[0] for row in vectors.select(F.size("embedding")).distinct().collect())
 
 
 def part_of(key: str, count: Column, rows: int) -> Column:
