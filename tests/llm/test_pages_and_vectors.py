@@ -31,6 +31,13 @@ def test_wrappers_named_after_their_surroundings_stay(spark):
     assert got == {0: "Title\n\nSome text", 1: "Some text without an article\n\nEnd", 2: "Short"}
 
 
+def test_parts_of_an_article_named_after_what_they_say_stay(spark):
+    page = ("<article><h1>Title</h1><section id='related-work'><h2 id='search-methods'>Search methods</h2><p>Others did this</p></section>"
+            "<p class='menu-item'>Soup</p><div class='social-share'>Share</div><div id='comments'><p>Nice</p></div></article>"
+            "<section id='comments'><article><p>First!</p></article></section><article class='comment'>Second!</article>")
+    assert texts_of(spark, [("http://a.example/", page)]) == {0: "Title\n\nSearch methods\n\nOthers did this\n\nSoup"}
+
+
 def test_recurring_subtrees_of_one_host_go(spark):
     def page(k):
         return f"<body><div class='c7'><span>Try our app</span></div><div><p>Story {k} of the day</p></div></body>"

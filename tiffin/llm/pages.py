@@ -41,6 +41,8 @@ DROPPED_WORDS = frozenset("ad ads adv advert advertisement advertising banner sp
                           "navigation menu breadcrumb breadcrumbs sidebar header masthead footer cookie cookies consent notice "
                           "alert popup modal overlay comment comments discussion respond share sharing social related "
                           "newsletter subscribe signup login search pagination complementary contentinfo".split())
+COMMENT_WORDS = frozenset("comment comments respond discussion".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 CLOSED_BY = {"p": BLOCKS - {"summary"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"},
              "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
 _WORD = re.compile(r"[a-z]+|[A-Z][a-z]*|\d+")
@@ -61,18 +63,25 @@ class _Element:
         self.article = tag in ("html", "body", "article", "main") or (main and tag in PROSE)
 
 
-def _dropped_by_name(attrs: list[tuple[str, str | None]], main: bool) -> tuple[bool, bool]:
-    """Whether a class, id or role has a dropped word, and whether one has no other words."""
-    dropped = only = False
+def _dropped_by_name(attrs: list[tuple[str, str | None]], main: bool) -> tuple[bool, bool, bool]:
+    """Whether a class, id or role has a dropped word, whether one has no other words, and
+    whether one says nothing but comments.
+
+    Inside an article only names without other words count, since sections, headings and
+    list items are often named after what they say; an id counts there for comments alone.
+    """
+    dropped = only = comments = False
     for name, value in attrs:
         if value and name in ("class", "id", "role"):
             for part in value.split():
                 words = {w.lower() for w in _WORD.findall(part)}
+                comments |= bool(words) and words <= COMMENT_WORDS
                 # The header of an article holds its title.
                 found = words & DROPPED_WORDS - {"header"} if main else words & DROPPED_WORDS
-                dropped |= bool(found)
-                only |= bool(found) and found == words
-    return dropped, only
+                if not main or (found == words and name != "id"):
+                    dropped |= bool(found)
+                    only |= bool(found) and found == words
+    return dropped, only, comments
 
 
 class PageReader(HTMLParser):
@@ -140,12 +149,14 @@ class PageReader(HTMLParser):
         outer = self._open[-1]
         main = outer.main or tag in ("article", "main")
         gone = outer.gone or tag in DROPPED_TAGS or (tag == "header" and not outer.main)
+        by_name = only = False
+        if attrs and not gone and tag not in ("html", "body") and not (outer.main and tag in HEADINGS):
+            # An article among comments is a comment as well.
+            by_name, only, gone = _dropped_by_name(attrs, outer.main)
         dropped, named = outer.dropped or gone, None
         self._count += 1
-        if attrs and not gone and tag not in ("html", "body") and self._count not in self._wrappers:
-            by_name, only = _dropped_by_name(attrs, outer.main)
-            if by_name:
-                dropped, named = True, (self._count, only)
+        if by_name and not gone and self._count not in self._wrappers:
+            dropped, named = True, (self._count, only)
         self._open.append(_Element(tag, dropped, gone, main, len(self.blocks), named))
 
     def handle_endtag(self, tag: str) -> None:
