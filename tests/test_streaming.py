@@ -43,6 +43,25 @@ def test_live_counts_equal_batch(spark, odd):
     assert per_window.agg(F.sum("orders")).first()[0] == P.decode_order_messages(spark, odd).count()
 
 
+@pytest.mark.parametrize("stream,column,k", [(LC.stream_top_cities, "city_name", 10), (LC.stream_top_restaurants, "restaurant_id", 5)])
+def test_boards_of_cities_and_restaurants_equal_batch(spark, odd, stream, column, k):
+    counts = _batch_windows(spark, odd, 5).groupBy("window_start", "window_end", column).agg(F.count("*").alias("number"))
+    w = Window.partitionBy("window_start").orderBy(F.desc("number"), F.asc_nulls_last(column))
+    expected = counts.withColumn("p", F.row_number().over(w)).where(F.col("p") <= k).drop("p")
+    assert rows(stream(spark, odd)) == rows(expected)
+
+
+def test_top_orders_of_each_daypart_equal_batch(spark, odd):
+    labelled = _batch_windows(spark, odd, 10).withColumn("time", daypart(F.col("order_time"))).where("time is not null")
+    order = [F.desc_nulls_last(c) for c in ("app_name", "order_time", "restaurant_id")]
+    w = Window.partitionBy("window_start", "time").orderBy(*order)
+    got = LW.stream_daypart_top_orders(spark, odd)
+    expected = labelled.withColumn("p", F.row_number().over(w)).where("p <= 20")
+    shared = [c for c in got.columns if c in expected.columns]
+    assert {"window_start", "time", "restaurant_id"} <= set(shared)
+    assert rows(got.select(shared)) == rows(expected.select(shared))
+
+
 def test_ten_second_windows_equal_batch(spark, odd):
     valid = _batch_windows(spark, odd, 10)
     means = valid.groupBy("window_start", "food_category").agg(F.avg("score").alias("avg_score"))

@@ -99,5 +99,6 @@ v AS (SELECT DISTINCT u, r FROM h WHERE u <> 0 AND r <> 0),
 n AS (SELECT r, count(*) AS customers FROM v GROUP BY r),
 s AS (SELECT a.r AS a, b.r AS b, count(*) AS shared FROM v a JOIN v b ON a.u = b.u AND a.r < b.r
       GROUP BY a.r, b.r HAVING count(*) >= 30)
-SELECT a, b, shared, x.customers, y.customers, shared / (x.customers + y.customers - shared)
+SELECT a AS restaurant_a, b AS restaurant_b, shared, x.customers AS customers_a, y.customers AS customers_b,
+       shared / (x.customers + y.customers - shared) AS similarity
 FROM s JOIN n x ON x.r = a JOIN n y ON y.r = b"""
