@@ -206,6 +206,39 @@ def test_quality_on_labelled_documents(spark, data_root):
     assert (got["kept"] == (got["quality"] == 1)).mean() > 0.97
 
 
+def test_quality_of_documents_without_a_known_label(spark, data_root):
+    """A fifth of the labels is kept back; their documents teach as unlabelled ones only."""
+    documents, labels = (spark.read.parquet(f"{data_root}/sf0.1/{name}.parquet") for name in ("documents", "labels"))
+    model = quality.train_quality(documents, labels.where(~toxicity.held_out()))
+    got = (documents.join(labels.where(toxicity.held_out()), "doc_id")
+           .select("quality", quality.quality_score(model).alias("score")).toPandas())
+    assert len(got) > 500 and ((got["score"] >= 0.5) == (got["quality"] == 1)).mean() > 0.97
+    odd = docs(spark, odd_texts())
+    scores = odd.select(quality.quality_score(model), toxicity.held_out()).toPandas().iloc[:, 0]
+    assert len(scores) == odd.count() and scores.between(0, 1).all()
+
+
+def test_quality_views_teach_each_other():
+    """What all rows teach is the same however they are dealt over tasks, and helps a view without labels of its own."""
+    rng = np.random.default_rng(5)
+    truth = rng.integers(0, 2, 4000)
+    views = []
+    for width in quality.WIDTHS:
+        view = np.zeros((len(truth), width), np.float32)
+        view[np.arange(len(truth)), truth * 10 + rng.integers(0, 10, len(truth))] = 1
+        views.append(view)
+    labelled = slice(0, 60)
+
+    def teach(model, parts=1):
+        cuts = np.array_split(np.arange(60, len(truth)), parts)
+        return [sum(s) for s in zip(*(quality.taught_sums(model, iter([[v[c] for v in views]])) for c in cuts))]
+
+    model = quality.co_train([v[labelled] for v in views], truth[labelled].astype(float), teach)
+    for one, many in zip(teach(model), teach(model, 7)):
+        assert one[0] > 0 and np.allclose(one, many)
+    assert ((model.score(*views) >= 0.5) == truth).mean() > 0.99
+
+
 def test_licences_in_any_spelling(spark):
     mit = dict(reversed(licences.KNOWN_TEXTS[:9]))["MIT"]
     full = next(t for name, t in licences.KNOWN_TEXTS if name == "MIT" and "Permission" in t)
