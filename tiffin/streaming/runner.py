@@ -41,9 +41,9 @@ def start(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoi
 
 
 def run(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str,
-        interval: str | None = None) -> StreamingQuery:
+        interval: str | None = None, output_mode: str = "append") -> StreamingQuery:
     """Process what is available and wait for the end, or run on with an ``interval``."""
-    query = start(stream, process, checkpoint, interval=interval)
+    query = start(stream, process, checkpoint, interval=interval, output_mode=output_mode)
     if interval is None:
         query.awaitTermination()
     return query
