@@ -33,8 +33,7 @@ def test_every_stage_takes_effect(spark, sf):
     left = [k for k in ids["quality"] if k in known]
     assert share(ids["toxicity"], [k for k in left if known[k].toxic == 1]) < 0.2
     assert share(ids["toxicity"], [k for k in left if known[k].toxic == 0]) > 0.95
-    if 10**9 in ids["toxicity"]:
-        assert 10**9 not in ids["near_duplicates"]
+    assert 10**9 in ids["toxicity"] and 10**9 not in ids["near_duplicates"]
     assert ids["packing"] == ids["repeated_passages"] == ids["near_duplicates"]
     used = table.groupBy("sequence_id").agg(F.sum("length").alias("tokens"), F.max(F.col("offset") + F.col("length")).alias("end"))
     assert used.where("tokens > 4096 or tokens <> end").count() == 0
