@@ -29,6 +29,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return files.exists(where)
 
 
+def matching_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a glob pattern; none if nothing is stored there."""
+    files, where = _hadoop_path(spark, pattern)
+    return [status.getPath().toString() for status in files.globStatus(where) or []]
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller wrote itself."""
+    files, where = _hadoop_path(spark, path)
+    files.delete(where, True)
+
+
 def replace_table(df: DataFrame, root: str, name: str, version: int | None = None) -> str:
     """Replace table ``name`` under ``root`` with ``df``; returns the data folder.
 

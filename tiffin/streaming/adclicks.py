@@ -1,8 +1,8 @@
 """Live ad-click service: drop blocked users, block heavy clickers, keep daily counts.
 
-Every micro-batch appends its clicks per (day, user, ad) to a log; a day's count is the
-sum of its parts, so replaying a micro-batch replaces its own part only.  Users whose
-count reaches the threshold join the blocklist, and later micro-batches drop them.
+Every micro-batch adds its clicks to running totals per day, user and ad, and per day,
+place and ad.  Users whose total reaches the threshold join the blocklist, and later
+micro-batches drop them.
 """
 
 from __future__ import annotations
@@ -12,13 +12,12 @@ from pyspark.sql import functions as F
 
 from tiffin.operators import adclicks as ads
 from tiffin.session import scratch_dir, table_path
-from tiffin.sources.sinks import append_batch, path_exists, read_appended, replace_table
+from tiffin.sources.sinks import append_batch, read_appended
 from tiffin.sources.tables import read_table
 from tiffin.sources.topics import file_topic_stream
+from tiffin.streaming.daily_totals import DailyTotals
 from tiffin.streaming.runner import distinct_record_stream, run
 
-_COUNT_KEY = ["day", "user", "ad"]
-
 
 class AdClickService:
     """Counts clicks of users not blocked; blocks users reaching ``threshold`` (None: nobody)."""
@@ -28,6 +27,8 @@ class AdClickService:
         self.spark, self.root, self.threshold = spark, root, threshold
         self.initial_blocklist = blocklist.select("userid").distinct().checkpoint()
         self.places = places
+        self.user_totals = DailyTotals(spark, f"{root}/user_ad_counts", ["user", "ad"])
+        self.place_totals = DailyTotals(spark, f"{root}/place_ad_counts", ["area", "city", "ad"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -37,24 +38,24 @@ class AdClickService:
             append_batch(ads.click_rejects(batch), self.root, "rejects", batch_id)
             blocked = self.initial_blocklist.union(self._added(before=batch_id))
             clicks = ads.drop_blocked(ads.decode_clicks(batch), blocked)
-            append_batch(ads.daily_user_ad_counts(clicks), self.root, "user_ad_counts", batch_id)
+            counts = ads.daily_user_ad_counts(clicks).persist()
+            try:
+                totals = self.user_totals.add(counts, batch_id)
+                self.place_totals.add(ads.daily_area_city_counts(counts, self.places), batch_id)
+            finally:
+                counts.unpersist()
             if self.threshold is not None:
-                self._block(batch_id, blocked)
-            replace_table(self.place_counts(), self.root, "place_ad_counts", version=batch_id)
+                self._block(totals, blocked, batch_id)
         finally:
             batch.unpersist()
 
-    def _block(self, batch_id: int, blocked: DataFrame) -> None:
+    def _block(self, totals: DataFrame, blocked: DataFrame, batch_id: int) -> None:
         """Append users that this micro-batch's clicks brought to the threshold."""
-        log = read_appended(self.spark, self.root, "user_ad_counts").where(F.col("batch_id") <= batch_id)
-        seen = log.where(F.col("batch_id") == batch_id).select(*_COUNT_KEY)
-        counts = log.join(seen, _COUNT_KEY, "left_semi").groupBy(*_COUNT_KEY).agg(F.sum("count").alias("count"))
-        new = ads.heavy_clickers(counts, self.threshold).join(blocked, "userid", "left_anti")
-        append_batch(new, self.root, "blocklist_added", batch_id)
+        new = ads.heavy_clickers(totals, self.threshold).join(blocked, "userid", "left_anti")
+        if not new.isEmpty():
+            append_batch(new, self.root, "blocklist_added", batch_id)
 
     def _added(self, before: int | None = None) -> DataFrame:
-        if not path_exists(self.spark, f"{self.root}/blocklist_added"):
-            return self.spark.createDataFrame([], "userid string")
         added = read_appended(self.spark, self.root, "blocklist_added", "userid string, batch_id int")
         return (added if before is None else added.where(F.col("batch_id") < before)).select("userid")
 
@@ -66,12 +67,11 @@ class AdClickService:
 
     def user_counts(self) -> DataFrame:
         """Clicks per day, user and ad so far."""
-        return (read_appended(self.spark, self.root, "user_ad_counts").groupBy(*_COUNT_KEY)
-                .agg(F.sum("count").cast("int").alias("count")))
+        return self.user_totals.current().withColumn("count", F.col("count").cast("int"))
 
     def place_counts(self) -> DataFrame:
         """Clicks per day, area, city and ad so far."""
-        return ads.daily_area_city_counts(self.user_counts(), self.places)
+        return self.place_totals.current().withColumn("count", F.col("count").cast("string"))
 
     def added_users(self) -> DataFrame:
         """Users that the service has blocked."""
