@@ -198,6 +198,21 @@ def test_ratings_keep_orders_without_a_category(spark, lagging_topic, tmp_path):
         valid.select(window, "food_category", "app_name"))
 
 
+def test_every_window_is_printed_with_its_final_totals(spark, lagging_topic, tmp_path, capsys):
+    stream, valid = lagging_topic
+    service = LW.run_live_windows(spark, stream, str(tmp_path / "windows"))
+    printed, orders = {}, 0
+    for line in capsys.readouterr().out.splitlines():
+        if line.endswith(" orders"):
+            window, count = line.removesuffix(" orders").rsplit(": ", 1)
+            printed[window] = int(count)
+        else:
+            orders += line.startswith("  ")
+    totals = {f"{row.window_start} {row.time}": row["count"] for row in service.daypart_totals().collect()}
+    assert printed == totals and sum(totals.values()) > 0
+    assert orders >= service.daypart_top_orders().count() > 0
+
+
 def test_replaced_tables(spark, tmp_path):
     root = str(tmp_path)
     replace_table(spark.range(3), root, "t", version=5)

@@ -109,7 +109,11 @@ def test_ingest_dedup_appends_each_order_once(spark, sf, tmp_path):
     assert first.order_id.is_unique
     stored = pd.read_parquet(os.path.join(sf, "history_orders.parquet")).order_id.str.strip()
     assert set(first.order_id).isdisjoint(set(stored.dropna()))
+    arrived = Counter(row.order_id for row in P.decode_order_messages(spark, sf).select("order_id").collect())
+    skipped = arrived - Counter(first.order_id.astype("int64"))
+    assert dict(read_table_version(spark, out, "skipped_orders").collect()) == dict(skipped)
     assert P.ingest_orders_dedup(spark, sf, out).count() == 0
+    assert dict(read_table_version(spark, out, "skipped_orders").collect()) == dict(arrived)
 
 
 def test_sketches_within_bounds(spark, sf):

@@ -123,7 +123,9 @@ def ingest_orders_dedup(spark: SparkSession, tables_dir: str, out_dir: str | Non
     The stored history is the given ``history_orders`` table plus everything
     this job appended before under ``out_dir`` (created when absent).
     Returns the rows appended by this run; a second run over the same topic
-    appends nothing.  Invalid records replace the ``rejects`` table there.
+    appends nothing.  Invalid records replace the ``rejects`` table there, and the
+    order IDs of valid records that were skipped the ``skipped_orders`` table, with
+    the number of such records.
     """
     out_dir = out_dir or scratch_dir(spark, "history")
     appended_dir = f"{out_dir}/appended"
@@ -140,8 +142,12 @@ def ingest_orders_dedup(spark: SparkSession, tables_dir: str, out_dir: str | Non
     run = f"{appended_dir}/run={uuid.uuid4().hex}"
     new_orders_first_write(parsed.where(valid).drop("value", "reason"), stored_ids).write.parquet(run)
     appended = spark.read.schema(HISTORY_SCHEMA).parquet(run)
-    log.info("appended new orders to %s; %d valid records skipped as already stored or repeated",
-             run, parsed.where(valid).count() - appended.count())
+    added = appended.select(F.col("order_id").cast("bigint"), F.lit(1).alias("added"))
+    records = parsed.where(valid).groupBy("order_id").agg(F.count("*").alias("records"))
+    skipped = records.join(added, "order_id", "left").select(
+        "order_id", (F.col("records") - F.coalesce("added", F.lit(0))).alias("records")).where("records > 0")
+    log.info("appended new orders to %s; skipped the order IDs in %s as already stored or repeated",
+             run, replace_table(skipped, out_dir, "skipped_orders"))
     return appended
 
 
