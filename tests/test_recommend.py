@@ -63,6 +63,28 @@ def test_tied_candidates_rank_by_id_across_blocks(spark):
     assert nothing.count() == 0
 
 
+def test_copies_of_queries_never_pass_through_the_driver(spark):
+    """A few queries with made-up factors look small enough to broadcast, their copies for every block are not."""
+    few = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(30)], "restaurant_id int, features array<float>")
+    users = spark.range(500).selectExpr("int(id) user_id", "array(float(id % 7), float(id % 5)) features")
+    index = rec.CandidateIndex(spark, users, "user_id", block_size=50)
+    found = index.top_k(few, 3, "restaurant_id", group_size=10)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {r.restaurant_id: [x.user_id for x in r.recommendations] for r in found.collect()}[29] == [34, 69, 104]
+
+
+def test_close_scores_are_compared_in_double_precision():
+    """Made-up factors whose products differ by less than single precision can tell."""
+    rng = np.random.default_rng(5)
+    queries = rng.normal(size=(9, 6)).astype(np.float32)
+    places = np.tile(rng.normal(size=(3, 6)), (3000, 1)) + rng.normal(size=(9000, 6)) * 1e-6
+    places, ids = places.astype(np.float32), rng.permutation(9000).astype(np.int32)
+    exact = queries.astype(np.float64) @ places.astype(np.float64).T
+    for k in (1, 20, 100):
+        who, best, _ = rec._best(queries, ids, places, k)
+        assert [list(best[who == i]) for i in range(9)] == [list(ids[np.lexsort((ids, -row))[:k]]) for row in exact]
+
+
 def test_customers_of_every_restaurant_in_the_history(spark, sf):
     expected = _brute_top(sf, 1717300000000, 10, by_user=False)
     ids = {r.restaurant_id for r in RC.read_history_orders(spark, sf).select("restaurant_id").distinct().collect()}

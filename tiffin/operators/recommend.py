@@ -12,16 +12,20 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.session import shared_dir
 
-# Candidates and queries that are scored against each other at once, which bounds
-# the memory of a task.
-CANDIDATES_PER_BLOCK = 4096
-QUERIES_PER_CHUNK = 512
+# Candidates and queries that meet in one row, which bounds the memory of a task.
+CANDIDATES_PER_BLOCK = 131_072
+QUERIES_PER_GROUP = 8192
+# Candidates and queries that are multiplied at once, so that the products fit the
+# processor's cache, and the number of parts in which products are looked through.
+CANDIDATES_AT_ONCE = 4096
+QUERIES_AT_ONCE = 256
+LANES = 64
 # Ratings of one restaurant are joined with its factors in this many parts.
 RATING_PARTS = 16
 
@@ -75,41 +79,79 @@ def dot(a, b):
                        F.lit(0.0).cast("double"), lambda acc, v: acc + v)
 
 
-def _packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Pack query rows (id, features) into few rows: ids and one flat feature array."""
-    for batch in batches:
-        for start in range(0, len(batch), QUERIES_PER_CHUNK):
-            part = batch.iloc[start:start + QUERIES_PER_CHUNK]
-            yield pd.DataFrame({"query_ids": [part.iloc[:, 0].to_numpy()],
-                                "query_features": [np.concatenate(part.iloc[:, 1].to_list())]})
+def _groups(factors: DataFrame, n: int, name: str, rows: str) -> DataFrame:
+    """Factors (id, features) dealt into ``n`` groups: ``name``, the group's number, and ``rows``."""
+    return factors.groupBy(F.pmod(F.hash("id"), F.lit(n)).alias(name)).agg(
+        F.collect_list(F.struct("id", "features")).alias(rows))
+
+
+def _numbers(n: int):
+    return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+
 
+def _id_and_features(group: pa.ListScalar) -> tuple[np.ndarray, np.ndarray]:
+    ids = group.values.field("id").to_numpy()
+    return ids, group.values.field("features").flatten().to_numpy().reshape(len(ids), -1)
 
-def _block_top_k(batches: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFrame]:
-    """The k best candidates of one block for every query of one chunk."""
+
+def _best(queries: np.ndarray, ids: np.ndarray, candidates: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """Query number, candidate ID and dot product of each query's ``k`` best candidates, best first.
+
+    Products in single precision, which are off by ``slack`` at most, only tell which
+    candidates cannot be among the best.  All others are compared in double precision.
+    """
+    longest, lengths = (np.sqrt(np.square(x, dtype=np.float64).sum(axis=1)) for x in (candidates, queries))
+    slack = (candidates.shape[1] + 2) * 2.0 ** -23 * np.nanmax(longest) * lengths
+    least = np.full(len(queries), -np.inf)
+    width = LANES * math.ceil(max(CANDIDATES_AT_ONCE, k) / LANES)
+    rough = np.full((width, len(queries)), -np.inf, np.float32)
+    who, which, scores = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+    unsorted = 0
+    for start in range(0, len(ids), width):
+        block = candidates[start:start + width]
+        np.matmul(block, queries.T, out=rough[:len(block)])
+        rough[len(block):] = -np.inf
+        # Lane i holds candidates i, i + LANES, ...; few lanes have one that is good enough.
+        lanes = rough.reshape(-1, LANES, len(queries))
+        top = lanes.reshape(len(lanes), -1).max(axis=0).reshape(LANES, -1)
+        if start == 0 and k <= LANES:
+            least = np.sort(top, axis=0)[-k] - slack
+        lane, query = np.nonzero(top >= least - slack)
+        step, found = np.nonzero(lanes[:, lane, query] >= (least - slack)[query])
+        new, place = query[found], step * LANES + lane[found]
+        new, place = new[place < len(block)], place[place < len(block)]
+        exact = np.einsum("ij,ij->i", queries[new], block[place], dtype=np.float64)
+        who, which, scores = (np.concatenate(x) for x in ((who, new), (which, start + place), (scores, exact)))
+        unsorted += len(new)
+        if unsorted >= k * len(queries) or start + width >= len(ids):
+            order = np.lexsort((ids[which], -scores, who))
+            rank = np.arange(len(who)) - np.searchsorted(who[order], who[order])
+            least[who[order[rank == k - 1]]] = scores[order[rank == k - 1]]
+            who, which, scores = (x[order[rank < k]] for x in (who, which, scores))
+            unsorted = 0
+    return who, ids[which], scores
+
+
+def _score_meetings(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """For each meeting of queries and candidates, a row per query with its ``k`` best as (loss, id)."""
     for batch in batches:
-        for queries, query_features, block in zip(batch["query_ids"], batch["query_features"],
-                                                  batch["candidates"]):
-            ids = np.array([c["id"] for c in block], np.int32)
-            matrix = np.array([c["features"] for c in block], np.float64)
-            scores = query_features.astype(np.float64).reshape(len(queries), -1) @ matrix.T
-            take = min(k, len(ids))
-            least = -np.partition(-scores, take - 1, axis=1)[:, take - 1]
-            best = []
-            for row, low in zip(scores, least):
-                # Candidates are sorted by ID, so a stable sort breaks ties toward the smaller one.
-                good = np.flatnonzero(row >= low)
-                best.append(good[np.argsort(-row[good], kind="stable")[:take]])
-            best = np.array(best)
-            yield pd.DataFrame({"query": np.repeat(queries, take), "candidate": ids[best].ravel(),
-                                "score": np.take_along_axis(scores, best, axis=1).ravel()})
+        for asked, offered in zip(batch["queries"], batch["candidates"]):
+            (query_ids, queries), (ids, candidates) = _id_and_features(asked), _id_and_features(offered)
+            for start in range(0, len(queries), QUERIES_AT_ONCE):
+                some = slice(start, start + QUERIES_AT_ONCE)
+                who, best, scores = _best(queries[some], ids, candidates, k)
+                ends = np.searchsorted(who, np.arange(len(query_ids[some]) + 1)).astype(np.int32)
+                entries = pa.StructArray.from_arrays([pa.array(-scores), pa.array(best)], ["loss", "id"])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(query_ids[some]), pa.ListArray.from_arrays(pa.array(ends), entries)], ["query", "entries"])
 
 
 class CandidateIndex:
     """Candidate factors in blocks of rows, for many top-k queries.
 
-    The blocks are a distributed table of about ``block_size`` candidates a row,
-    sorted by ID.  It is checkpointed once per model version, so a stream scores
-    every micro-batch without reading the model again.
+    The blocks are a distributed table of about ``block_size`` candidates a row.  It
+    is checkpointed once per model version, so a stream scores every micro-batch
+    without reading the model again.
     """
 
     def __init__(self, spark: SparkSession, candidates: DataFrame, cand_id: str,
@@ -117,34 +159,29 @@ class CandidateIndex:
         shared_dir(spark)
         self.cand_id = cand_id
         self.n_blocks = max(1, math.ceil(candidates.count() / block_size))
-        self.blocks = (
-            candidates.select(F.col(cand_id).cast("int").alias("id"), "features")
-            .groupBy(F.pmod(F.hash("id"), F.lit(self.n_blocks)).alias("block"))
-            .agg(F.sort_array(F.collect_list(F.struct("id", "features"))).alias("candidates"))
-            .checkpoint())
+        self.blocks = _groups(candidates.select(F.col(cand_id).cast("int").alias("id"), "features"),
+                              self.n_blocks, "block", "candidates").checkpoint()
 
     def top_k(self, queries: DataFrame, k: int, query_id: str,
-              out: str = "recommendations") -> DataFrame:
+              out: str = "recommendations", group_size: int = QUERIES_PER_GROUP) -> DataFrame:
         """For every query row (query_id, features), the k best candidates.
 
         Exact: every candidate is scored, highest first, ties to the smaller
-        candidate ID.  Chunks of queries meet blocks of candidates, and each meeting
+        candidate ID.  Each group of queries meets each block of candidates in a row of
+        its own, so the memory of a task does not grow with the model, and a meeting
         passes on only the best k per query, never all pairs.
         Output: query_id and ``out`` as array<struct<cand_id int, rating float>>.
         """
-        chunks = (queries.select(F.col(query_id).cast("int"), "features")
-                  .mapInPandas(_packed, "query_ids array<int>, query_features array<float>")
-                  .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(self.n_blocks - 1)))))
-        scored = (chunks.join(self.blocks, "block").select("query_ids", "query_features", "candidates")
-                  .mapInPandas(lambda batches: _block_top_k(batches, k),
-                               "query int, candidate int, score double"))
-        best_first = Window.partitionBy("query").orderBy(F.desc("score"), "candidate")
-        entry = F.struct("place", F.col("candidate").alias(self.cand_id),
-                         F.col("score").cast("float").alias("rating"))
-        return (scored.withColumn("place", F.row_number().over(best_first)).where(F.col("place") <= k)
-                .groupBy("query").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-                .select(F.col("query").alias(query_id),
-                        F.transform("entries", lambda e: e.dropFields("place")).alias(out)))
+        queries = queries.select(F.col(query_id).cast("int").alias("id"), "features").checkpoint()
+        n_groups = max(1, math.ceil(queries.count() / group_size))
+        groups = _groups(queries, n_groups, "group", "queries").withColumn("block", _numbers(self.n_blocks))
+        # Never a broadcast join: the driver would have to hold all copies of one side.
+        meetings = groups.join(self.blocks.withColumn("group", _numbers(n_groups)).hint("merge"), ["group", "block"])
+        scored = meetings.select("queries", "candidates").mapInArrow(
+            lambda batches: _score_meetings(batches, k), "query int, entries array<struct<loss double, id int>>")
+        best = F.slice(F.sort_array(F.flatten(F.collect_list("entries"))), 1, k)
+        return scored.groupBy(F.col("query").alias(query_id)).agg(F.transform(best, lambda e: F.struct(
+            e["id"].alias(self.cand_id), (F.lit(0.0) - e["loss"]).cast("float").alias("rating"))).alias(out))
 
 
 def top_k_by_dot(spark: SparkSession, queries: DataFrame, candidates: DataFrame, k: int,
