@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import duck, rows, sql_rows
+from tiffin.operators import baskets
 from tiffin.operators.asof import last_before
 from tiffin.operators.baskets import common_pairs
 from tiffin.operators.visits import visits
@@ -113,3 +114,15 @@ def test_common_pairs_of_large_baskets(spark):
                     shared[a, b] += 1
     got = {(r.a, r.b): r.shared for r in common_pairs(table, "basket", "item", 3).collect()}
     assert got == {pair: n for pair, n in shared.items() if n >= 3}
+
+
+def test_large_baskets_are_hardly_paired(spark, monkeypatch):
+    """Ten made-up baskets hold every item; each item also has small baskets, some shared with the next one."""
+    rows = [(b, i) for b in range(10) for i in range(60)] + [(100 + i, j) for i in range(0, 60, 2) for j in (i, i + 1)] + [
+        (1000 + 10 * i + n, i) for i in range(60) for n in range(10)]
+    paired = []
+    pairs = baskets._pairs
+    monkeypatch.setattr(baskets, "_pairs", lambda heads: paired.append(pairs(heads).count()) or pairs(heads))
+    got = common_pairs(spark.createDataFrame(rows, "basket int, item int"), "basket", "item", 11).collect()
+    assert {(r.a, r.b, r.shared) for r in got} == {(i, i + 1, 11) for i in range(0, 60, 2)}
+    assert paired[0] < 6000 < 10 * 60 * 59 / 2
