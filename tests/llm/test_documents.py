@@ -10,6 +10,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from tokenizers import Tokenizer
 
@@ -156,6 +157,15 @@ def test_token_ids_equal_the_reference_encoder(spark):
         assert bytes(row.back) == text.encode()
 
 
+def test_texts_are_cut_as_the_pattern_says():
+    rng = random.Random(4)
+    chars = [chr(c) for c in [*range(0xD800), *range(0xE000, 0x10000)]]
+    mixed = ["".join(rng.choices([*"ab1 \n'!", rng.choice(chars)], k=40)) for _ in range(2000)]
+    split = byte_pairs.Splitter()
+    for text in ["a".join(chars), " ".join(chars), "1".join(chars), *mixed, "we'll see \U0001F600\U0001F600 \U00020000a 12"]:
+        assert split(text) == regex.findall(byte_pairs.PIECES, text)
+
+
 def test_pieces_fill_sequences_without_gaps(spark, sf):
     table = spark.read.parquet(f"{sf}/documents.parquet")
     got = packing.packed_documents(table).toPandas().sort_values(["sequence_id", "offset"])

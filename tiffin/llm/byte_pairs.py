@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import heapq
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -30,6 +31,34 @@ LONGEST_ROW = 1024
 KEPT_PIECES = 400_000
 
 
+def _below_65536(pattern: str) -> str:
+    """The characters below U+10000 that match ``pattern``, written as ranges of a character class."""
+    codes = [ord(c) for c in regex.findall(pattern, "".join(map(chr, [*range(0xD800), *range(0xE000, 0x10000)])))]
+    starts = [c for c, before in zip(codes, [-1, *codes]) if c != before + 1]
+    ends = [c for c, after in zip(codes, [*codes[1:], -1]) if c != after - 1]
+    return "".join(f"\\u{a:04x}-\\u{b:04x}" for a, b in zip(starts, ends))
+
+
+class Splitter:
+    """Cuts texts into pieces by ``PIECES``.
+
+    ``re`` takes less than half the time of ``regex`` but doesn't know \\p{L} and \\p{N}.
+    It gets them as character classes, which are only fast without characters from
+    U+10000 on; texts with such characters are left to ``regex``.
+    """
+
+    def __init__(self):
+        letter, number, space = map(_below_65536, (r"\p{L}", r"\p{N}", r"\s"))
+        short = (PIECES.replace(r"[^\s\p{L}\p{N}]", f"[^{space}{letter}{number}]").replace(r"\p{L}", f"[{letter}]")
+                 .replace(r"\p{N}", f"[{number}]").replace(r"\S", f"[^{space}]").replace(r"\s", f"[{space}]"))
+        self.short, self.full = re.compile(short).findall, regex.compile(PIECES).findall
+
+    def __call__(self, text: str) -> list[str]:
+        # Characters from U+10000 on take two units of UTF-16.
+        is_short = text.isascii() or len(text.encode("utf-16-le", "surrogatepass")) == 2 * len(text)
+        return (self.short if is_short else self.full)(text)
+
+
 class PairTable:
     """Open-addressing hash table from a pair of token ids to the id of their merge."""
 
@@ -84,7 +113,7 @@ class BytePairs:
                     pairs.append(left << 16 | right)
                     merged.append(rank)
         self.pairs = PairTable(np.array(pairs, np.uint32), np.array(merged, np.int32))
-        self.split = regex.compile(PIECES).findall
+        self.split = Splitter()
         self.known: dict[str, bytes] = {}
 
     def _merge_rows(self, pieces: list[bytes], width: int) -> list[bytes]:
@@ -98,9 +127,12 @@ class BytePairs:
         while len(place):
             best = ranks.argmin(1) if ranks.shape[1] else np.zeros(len(place), int)
             low = ranks[np.arange(len(place)), best] if ranks.shape[1] else np.full(len(place), NONE)
-            for k in np.flatnonzero(low == NONE).tolist():
-                out[place[k]] = ids[k][ids[k] != PAD].astype("<u4").tobytes()
             going = low != NONE
+            merged = ids[~going]
+            joined = merged[merged != PAD].astype("<u4").tobytes()
+            ends = (4 * (merged != PAD).sum(1).cumsum()).tolist()
+            for k, start, end in zip(place[~going].tolist(), [0, *ends], ends):
+                out[k] = joined[start:end]
             ids, ranks, place, best, low = ids[going], ranks[going], place[going], best[going], low[going]
             rows = np.arange(len(place))
             ids[rows, best] = low
