@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
+import re
 from collections import Counter
 
 import pandas as pd
@@ -179,6 +180,15 @@ def test_only_whole_json_objects_decode(spark):
     assert order_io.order_rejects(records).count() == len(values) - 2
 
 
+def test_decoding_is_short_enough_to_be_compiled(spark):
+    """The JVM only interprets methods of more than 8000 bytes."""
+    records = spark.createDataFrame(EDGE[:1], RECORD_SCHEMA)
+    for orders in (order_io.decode_orders(records), order_io.decode_json_lines(records.select("value"))):
+        code = spark._jvm.PythonSQLUtils.explainString(orders._jdf.queryExecution(), "codegen")
+        sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", code)]
+        assert sizes and max(sizes) <= 8000
+
+
 def test_history_ids_with_line_breaks_are_rejected(spark):
     ids = spark.createDataFrame([(" 7 ",), ("7\n",), ("+7",)], "t string")
     assert [r[0] for r in ids.select(trimmed_integer(F.col("t"))).collect()] == [7, None, 7]
