@@ -212,3 +212,13 @@ def test_audit_adds_up(spark, odd):
     assert total[0] + total[1] == len(_records(odd))
     assert total[2] == P.order_message_rejects(spark, odd).count()
     assert total[0] - total[2] == P.decode_order_messages(spark, odd).count()
+
+
+def test_reasons_with_space_around_the_value(spark):
+    """Made-up messages: only space may surround an object."""
+    order = '{"user_id":1,"restaurant_id":2,"order_id":3,"score":4,"ts":"Jun 3, 2024, 1:22:39 PM"}'
+    values = {order: None, f" \t{order}\r\n": None, f"{order} ": None, f"{order}x": "not a JSON object", f"[{order}]": "not a JSON object",
+              f"{order},{order}": "not a JSON object", " \n": "empty value", "": "empty value", None: "null value", "{}": "user_id missing or null"}
+    found = order_io.parse_order_values(spark.createDataFrame([(v,) for v in values], "value string")).collect()
+    assert {r.value: r.reason for r in found} == values
+    assert {str(r.ts) for r in found if r.reason is None} == {"2024-06-03 13:22:39"}
