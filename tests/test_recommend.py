@@ -120,6 +120,12 @@ def test_training_file_keeps_the_split_of_the_ratings(spark, sf, tmp_path):
     assert rows(got) == rows(split_ratings(spark, sf).select(columns))
 
 
+def test_training_file_takes_a_fraction_of_its_text(spark, sf, tmp_path):
+    RC.training_ratings(spark, sf, str(tmp_path / "orders"))
+    text = sum(len(line.value.encode()) for line in spark.read.text(str(tmp_path / "orders")).select("value").collect())
+    assert 0 < sum(f.stat().st_size for f in tmp_path.rglob("part-*")) < text / 4
+
+
 def test_training_beats_mean_and_publishes(spark, sf, tmp_path):
     result = RC.train_recommender(spark, sf, str(tmp_path / "models")).first()
     assert result.n_test > 0 and result.rmse < result.mean_rmse
