@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml.recommendation import ALSModel
+from pyspark.sql import functions as F
 
 from tests.conftest import duck, rows, sql_rows
 from tiffin.operators import recommend as rec
@@ -73,6 +75,15 @@ def test_copies_of_queries_never_pass_through_the_driver(spark):
     assert {r.restaurant_id: [x.user_id for x in r.recommendations] for r in found.collect()}[29] == [34, 69, 104]
 
 
+def test_tasks_get_few_meetings_however_many_there_are(spark):
+    """Made-up factors, so small that all 100 meetings would fit one task."""
+    users = spark.range(500).selectExpr("int(id) user_id", "array(float(id % 7), float(id % 5)) features")
+    index = rec.CandidateIndex(spark, users, "user_id", block_size=50)
+    meetings = index.meetings(users.where("user_id < 100").selectExpr("user_id id", "features"), group_size=10)
+    tasks = Counter(r[0] for r in meetings.select(F.spark_partition_id()).collect())
+    assert sum(tasks.values()) == 100 and max(tasks.values()) <= 8
+
+
 def test_close_scores_are_compared_in_double_precision():
     """Made-up factors whose products differ by less than single precision can tell."""
     rng = np.random.default_rng(5)

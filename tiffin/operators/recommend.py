@@ -162,6 +162,22 @@ class CandidateIndex:
         self.blocks = _groups(candidates.select(F.col(cand_id).cast("int").alias("id"), "features"),
                               self.n_blocks, "block", "candidates").checkpoint()
 
+    def meetings(self, queries: DataFrame, group_size: int = QUERIES_PER_GROUP) -> DataFrame:
+        """Each group of queries (id, features) beside each block of candidates: (queries, candidates).
+
+        Several groups get at least as many partitions as meetings.  With a fixed number, a
+        task would sort more meetings the larger the model is, in proportion to queries
+        times candidates.
+        """
+        n_groups = max(1, math.ceil(queries.count() / group_size))
+        keys, n = ["group", "block"], n_groups * self.n_blocks
+        groups = _groups(queries, n_groups, "group", "queries").withColumn("block", _numbers(self.n_blocks))
+        blocks = self.blocks.withColumn("group", _numbers(n_groups))
+        if n_groups > 1:
+            groups, blocks = groups.repartition(n, *keys), blocks.repartition(n, *keys)
+        # Never a broadcast join: the driver would have to hold all copies of one side.
+        return groups.join(blocks.hint("merge"), keys).select("queries", "candidates")
+
     def top_k(self, queries: DataFrame, k: int, query_id: str,
               out: str = "recommendations", group_size: int = QUERIES_PER_GROUP) -> DataFrame:
         """For every query row (query_id, features), the k best candidates.
@@ -173,11 +189,7 @@ class CandidateIndex:
         Output: query_id and ``out`` as array<struct<cand_id int, rating float>>.
         """
         queries = queries.select(F.col(query_id).cast("int").alias("id"), "features").checkpoint()
-        n_groups = max(1, math.ceil(queries.count() / group_size))
-        groups = _groups(queries, n_groups, "group", "queries").withColumn("block", _numbers(self.n_blocks))
-        # Never a broadcast join: the driver would have to hold all copies of one side.
-        meetings = groups.join(self.blocks.withColumn("group", _numbers(n_groups)).hint("merge"), ["group", "block"])
-        scored = meetings.select("queries", "candidates").mapInArrow(
+        scored = self.meetings(queries, group_size).mapInArrow(
             lambda batches: _score_meetings(batches, k), "query int, entries array<struct<loss double, id int>>")
         best = F.slice(F.sort_array(F.flatten(F.collect_list("entries"))), 1, k)
         return scored.groupBy(F.col("query").alias(query_id)).agg(F.transform(best, lambda e: F.struct(
