@@ -116,6 +116,17 @@ def test_reports_and_per_order_forms(spark, sf):
     assert per_order.count() == n
 
 
+def test_reports_leave_no_ids_to_the_driver(spark):
+    """Made-up tables, small enough to broadcast."""
+    orders = spark.range(90).selectExpr("id % 30 user_id")
+    users = spark.range(20).selectExpr("int(id) user_id", "array(float(id)) features")
+    known = RC._factors_for(users, orders, "user_id")
+    per_order = RC._per_order(users.selectExpr("user_id", "'餐厅ID_1' recommendations"), orders, "user_id")
+    for df, n in ((known, 20), (per_order, 60)):
+        assert "Broadcast" not in df._jdf.queryExecution().executedPlan().toString()
+        assert df.count() == n
+
+
 def test_model_rmse_matches_numpy(spark, sf):
     preds = RC.held_out_predictions(spark, sf).toPandas()
     m = RC.model_rmse(spark, sf).first()
